@@ -5,12 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A finite decimal number: optional sign, digits with an optional fraction (or a bare fraction),
-# optional exponent. Anything else (thousands commas, comparison signs, doubled points,
-# non-ASCII minus signs, NaN, Infinity) is not a number.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-EDGE_WHITESPACE = r"^\s+|\s+$"
-
 SECONDS_PER_HOUR = 3600
 # Length of the year used for ages: 365.242 days.
 SECONDS_PER_YEAR = 86400 * 365.242
@@ -20,11 +14,33 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a Column -> Column function).
+
+    The optimizer substitutes a projected column into every filter that refers to it; binding
+    through a one-element array keeps an expensive expression (a regular expression, say) to a
+    single evaluation per row wherever the optimizer moves it.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+MAX_DOUBLE = 1.7976931348623157e308
+# Characters a decimal number with edge white space may contain.
+NUMBER_CHARACTERS = "0123456789+-.eE \t\n\r\f\x0b"
+
+
 def parse_decimal(text) -> Column:
-    """Trimmed text read as a finite double; malformed, empty, NaN or infinite text gives null."""
-    trimmed = F.regexp_replace(_col(text), EDGE_WHITESPACE, "")
-    number = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
-    return F.when(number.between(float("-1.7976931348623157e308"), float("1.7976931348623157e308")), number)
+    """Trimmed text read as a finite double; malformed, empty, NaN or infinite text gives null.
+
+    The text may hold only digits, signs, points, exponent letters and white space, and Spark's
+    cast (which trims edge white space) must accept it; together that is exactly an optional
+    sign, digits with an optional fraction, and an optional exponent. Names such as NaN or
+    Infinity, type suffixes, hexadecimal forms, thousands commas, comparison signs and non-ASCII
+    minus signs all fail the character check, so no regular expression runs per row.
+    """
+    c = _col(text)
+    number = F.when(F.length(F.translate(c, NUMBER_CHARACTERS, "")) == 0, c.try_cast("double"))
+    return F.when(F.abs(number) <= F.lit(MAX_DOUBLE), number)
 
 
 def seconds_between(start, end) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.functions import parse_decimal, seconds_between
+from hourglass.functions.scalars import bind
 from hourglass.operators.common import collect_bounded
 from hourglass.operators.cohort import item_dictionary
 
@@ -64,19 +65,23 @@ def rules_map(rules: list) -> Column:
 def compile_rules(rules: list, concept: Column, itemid: Column, value: Column) -> Column:
     """Boolean column: ``value`` satisfies every rule that applies to the row's concept and item.
 
-    The rules become one constant map, so the row's value is referenced once, inside a single
-    ``forall`` over the few rules of its concept, whatever the size of the rule table.
+    The rules become one constant map, and the row's value is bound once and checked inside a
+    single ``forall`` over the few rules of its concept, whatever the size of the rule table.
     """
     if not rules:
         return F.lit(True)
+    table = rules_map(rules)
+    return F.coalesce(F.forall(F.array(value), lambda v: _all_rules_hold(table, concept, itemid, v)), F.lit(True))
 
+
+def _all_rules_hold(table: Column, concept: Column, itemid: Column, value: Column) -> Column:
     def holds(b):
         other_item = b["itemid"].isNotNull() & (b["itemid"] != itemid)
         lo_ok = b["lo"].isNull() | F.when(b["lo_inclusive"], value >= b["lo"]).otherwise(value > b["lo"])
         hi_ok = b["hi"].isNull() | F.when(b["hi_inclusive"], value <= b["hi"]).otherwise(value < b["hi"])
         return F.coalesce(other_item, F.lit(False)) | (lo_ok & hi_ok)
 
-    applicable = F.try_element_at(rules_map(rules), concept)
+    applicable = F.try_element_at(table, concept)
     return F.coalesce(F.forall(applicable, holds), F.lit(True))
 
 
@@ -103,7 +108,7 @@ def fahrenheit_to_celsius(value: Column) -> Column:
 
 def convert_units(value: Column, unit: Column) -> Column:
     """Convert values whose item unit is ``degF`` to Celsius; other values pass unchanged."""
-    return F.when(unit == F.lit("degF"), fahrenheit_to_celsius(value)).otherwise(value)
+    return bind(value, lambda v: F.when(unit == F.lit("degF"), fahrenheit_to_celsius(v)).otherwise(v))
 
 
 def plausible_values(observations: DataFrame, value_limits: DataFrame, preset: str = INTENDED,

@@ -33,15 +33,25 @@ def series_arrays(means: DataFrame, hours: int = GRID_HOURS) -> DataFrame:
                                    F.size(F.map_keys("_m")).alias("n_hours"))
 
 
-def _filled(m: Column, hours: int) -> Column:
-    keys = F.map_keys(m)
-    first = F.array_min(keys)
+def _sorted_entries(means: DataFrame) -> DataFrame:
+    return (means.groupBy("hadm_id", "concept")
+            .agg(F.array_sort(F.collect_list(F.struct("hour", "mean_value"))).alias("_e")))
+
+
+def _runs(entries: Column, hours: int, cell) -> Column:
+    """Concatenate, for each observed hour i (sorted), ``cell(entry, start, end)`` covering hours [start, end).
+
+    The first observed hour also covers the leading gap (start 0); each one lasts until the next
+    observed hour, the last until the end of the grid. Work is linear in the observed hours.
+    """
+    n = F.size(entries)
 
-    def at(h):
-        latest = F.array_max(F.filter(keys, lambda k: k <= h))
-        return F.try_element_at(m, F.coalesce(latest, first))
+    def run(e, i):
+        start = F.when(i == 0, F.lit(0)).otherwise(e["hour"])
+        end = F.when(i + 1 < n, F.get(entries, i + 1)["hour"]).otherwise(F.lit(hours))
+        return cell(e, start, end)
 
-    return F.transform(F.sequence(F.lit(0), F.lit(hours - 1)), at)
+    return F.flatten(F.transform(entries, run))
 
 
 def filled_series(means: DataFrame, hours: int = GRID_HOURS) -> DataFrame:
@@ -49,9 +59,12 @@ def filled_series(means: DataFrame, hours: int = GRID_HOURS) -> DataFrame:
 
     Output: ``hadm_id, concept, filled array<double>, observed array<boolean>``.
     """
-    m = F.col("_m")
-    observed = F.transform(F.sequence(F.lit(0), F.lit(hours - 1)), lambda h: F.map_contains_key(m, h))
-    return _hour_map(means).select("hadm_id", "concept", _filled(m, hours).alias("filled"), observed.alias("observed"))
+    e = F.col("_e")
+    filled = _runs(e, hours, lambda x, start, end: F.array_repeat(x["mean_value"], end - start))
+    observed = _runs(e, hours, lambda x, start, end: F.concat(
+        F.array_repeat(F.lit(False), x["hour"] - start), F.array(F.lit(True)),
+        F.array_repeat(F.lit(False), end - x["hour"] - 1)))
+    return _sorted_entries(means).select("hadm_id", "concept", filled.alias("filled"), observed.alias("observed"))
 
 
 def filled_grid_long(filled: DataFrame) -> DataFrame:

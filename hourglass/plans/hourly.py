@@ -24,6 +24,7 @@ from hourglass.operators.cohort import (
     OBSERVATION_EXTRACT_COLUMNS, hour_offsets, icu_cohort as _icu_cohort, listed_observations as _listed,
     observation_extract as _extract,
 )
+from hourglass.session import checkpoint_root
 from hourglass.sources.tables import Tables
 
 
@@ -31,13 +32,15 @@ class HourlyJob:
     """The stages of the hourly job over one set of tables, with its parameters."""
 
     def __init__(self, tables: Tables, preset: str = cleaning.INTENDED, scaling_method: str = "quantile",
-                 exact: bool = True, hours: int = grid.GRID_HOURS, min_stay_days: float = 1.0):
+                 exact: bool = True, hours: int = grid.GRID_HOURS, min_stay_days: float = 1.0,
+                 materialize: bool = True):
         self.t = tables
         self.preset = preset
         self.scaling_method = scaling_method
         self.exact = exact
         self.hours = hours
         self.min_stay_days = min_stay_days
+        self.materialize = materialize
 
     @cached_property
     def extract(self) -> DataFrame:
@@ -61,9 +64,20 @@ class HourlyJob:
     def scaled(self) -> DataFrame:
         return scaling.scale_values(self.plausible, self.scaling_method, self.exact, self.scaler_state)
 
+    @cached_property
+    def stored_scaled(self) -> DataFrame:
+        """The scaled observations written once to the shared checkpoint folder.
+
+        The feature list, the admission set and the tensor all read this copy, so the cleaning
+        and scaling stages run once, and lost executors re-read files instead of recomputing.
+        """
+        checkpoint_root(self.t.spark)
+        return self.scaled.select("hadm_id", "concept", "hour", "scaled").checkpoint(eager=True)
+
     @cached_property
     def means(self) -> DataFrame:
-        return grid.hourly_means(self.scaled, hours=self.hours)
+        source = self.stored_scaled if self.materialize else self.scaled
+        return grid.hourly_means(source, hours=self.hours)
 
     @cached_property
     def filled(self) -> DataFrame:
@@ -79,7 +93,8 @@ class HourlyJob:
 
     @cached_property
     def admission_ids(self) -> DataFrame:
-        return self.plausible.select("hadm_id").distinct()
+        source = self.stored_scaled if self.materialize else self.plausible
+        return source.select("hadm_id").distinct()
 
     @cached_property
     def tensor(self) -> DataFrame:
@@ -177,22 +192,22 @@ def max_scaled_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_item_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean scaled value per admission, concept and grid hour, long form."""
-    return _job(spark, data_dir).means.select("hadm_id", "concept", "hour", "n", "mean_value")
+    return _job(spark, data_dir, materialize=False).means.select("hadm_id", "concept", "hour", "n", "mean_value")
 
 
 def hourly_series_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 48-element series per admission and concept, null for empty hours."""
-    return grid.series_arrays(_job(spark, data_dir).means)
+    return grid.series_arrays(_job(spark, data_dir, materialize=False).means)
 
 
 def filled_hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-filled hourly grid in long form, with which cells were observed."""
-    return grid.filled_grid_long(_job(spark, data_dir).filled)
+    return grid.filled_grid_long(_job(spark, data_dir, materialize=False).filled)
 
 
 def grid_item_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-concept mean over the filled grid: the imputation value of missing series."""
-    return _job(spark, data_dir).item_means.select("concept", "n_admissions", "mean_value")
+    return _job(spark, data_dir, materialize=False).item_means.select("concept", "n_admissions", "mean_value")
 
 
 def imputed_hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
