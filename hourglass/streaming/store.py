@@ -1,0 +1,101 @@
+"""A stored, keyed table of sums that batches of rows are merged into, idempotently.
+
+Layout below ``root``:
+
+* ``versions/v=<k>``: the whole table after the k-th merge (keys plus summed measures);
+* ``ledger``: the ``row_id`` of every merged row with the version that took it, partitioned by
+  the day the row was recorded. Re-delivered copies of a row are identical, so they share that
+  day, and a new batch is only compared with the ledger partitions of its own days;
+* ``commits``: one row per applied batch id with the version it produced.
+
+A merge adds the new rows' sums to the cells they touch and inserts new cells (a union followed
+by a grouped sum, which combines map-side, so hot keys never gather in one task), writes the next
+version, then records the ledger and the commit. A batch id already committed is skipped, and
+ledger rows of an uncommitted version are ignored, so rerunning a batch after a stop neither
+loses nor double-counts rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hourglass.session import path_exists
+
+NO_DAY = "none"
+LEDGER_SCHEMA = "row_id bigint, version int, store_day string"
+
+
+def store_day(storetime) -> F.Column:
+    """Partition key of the row ledger: the recording day, or ``none`` when it is unknown."""
+    return F.coalesce(F.date_format(storetime, "yyyy-MM-dd"), F.lit(NO_DAY))
+
+
+class KeyedSumStore:
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], measures: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.measures = list(measures)
+
+    # ---- state -------------------------------------------------------------------------------
+    def _commits_path(self) -> str:
+        return f"{self.root}/commits"
+
+    def _ledger_path(self) -> str:
+        return f"{self.root}/ledger"
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/versions/v={version:08d}"
+
+    def commits(self) -> DataFrame | None:
+        path = self._commits_path()
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+
+    def state(self) -> tuple[int, set[str]]:
+        """The last committed version and the ids of the batches it holds."""
+        commits = self.commits()
+        if commits is None:
+            return 0, set()
+        rows = commits.collect()
+        return max((r["version"] for r in rows), default=0), {r["batch"] for r in rows}
+
+    def table(self) -> DataFrame:
+        """The table as of the last committed version (empty before the first merge)."""
+        version, _ = self.state()
+        if version == 0:
+            schema = ", ".join([f"`{k}` string" for k in self.keys] + [f"`{m}` double" for m in self.measures])
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self._version_path(version))
+
+    # ---- merge -------------------------------------------------------------------------------
+    def merge(self, rows: DataFrame, batches: list[str]) -> int:
+        """Merge ``rows`` (``row_id``, ``store_day``, the keys and the measures) as the given batches.
+
+        Returns the committed version after the merge; batches already applied change nothing.
+        """
+        version, applied = self.state()
+        pending = [b for b in batches if b not in applied]
+        if not pending:
+            return version
+        new_version = version + 1
+        fresh = rows.select("row_id", "store_day", *self.keys, *self.measures).distinct()
+        if path_exists(self.spark, self._ledger_path()):
+            days = [r[0] for r in fresh.select("store_day").distinct().collect()]
+            seen = (self.spark.read.schema(LEDGER_SCHEMA).parquet(self._ledger_path())
+                    .where(F.col("store_day").isin(days) & (F.col("version") <= F.lit(version)))
+                    .select("row_id", "store_day"))
+            fresh = fresh.join(seen, ["row_id", "store_day"], "left_anti")
+        increment = fresh.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+        if version > 0:
+            current = self.spark.read.parquet(self._version_path(version))
+            merged = (current.select(*self.keys, *self.measures).unionByName(increment)
+                      .groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures]))
+        else:
+            merged = increment
+        merged.write.mode("overwrite").parquet(self._version_path(new_version))
+        (fresh.select("row_id", "store_day", F.lit(new_version).alias("version"))
+         .write.mode("append").partitionBy("store_day").parquet(self._ledger_path()))
+        (self.spark.createDataFrame([(new_version, b) for b in pending], "version int, batch string")
+         .coalesce(1).write.mode("append").parquet(self._commits_path()))
+        return new_version
