@@ -2,5 +2,5 @@
 
 from hourglass.sources.tables import SCHEMAS, Tables, read_csv_table, read_table, scan_splits
 from hourglass.sources.sinks import (
-    read_tensor_dataset, write_table, write_tensor_dataset, write_vocabulary,
+    read_tensor_dataset, write_csv, write_table, write_tensor_dataset, write_vocabulary,
 )

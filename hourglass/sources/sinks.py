@@ -36,3 +36,8 @@ def read_tensor_dataset(spark: SparkSession, path: str) -> tuple[DataFrame, Data
 def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
     """Store a fitted ``(domain, code, idx)`` vocabulary so every split encodes alike."""
     write_table(vocabulary.coalesce(1), path)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as header CSV from the executors (one file per task), replacing earlier output."""
+    df.write.mode("overwrite").option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
