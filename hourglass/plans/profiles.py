@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourglass.functions import parse_decimal, seconds_between
 from hourglass.operators import cleaning
 from hourglass.operators.cohort import map_item_concepts
+from hourglass.operators.ranking import global_rank
 from hourglass.plans.hourly import HourlyJob
 from hourglass.sources.sinks import write_table
 from hourglass.sources.tables import Tables
@@ -107,19 +108,22 @@ DEVELOPMENT_SAMPLE_ROWS = 500_000
 def sample_first_rows(chartevents: DataFrame, n: int = DEVELOPMENT_SAMPLE_ROWS, key: str = "row_id") -> DataFrame:
     """The first ``n`` rows in ``key`` order, copies counted as rows.
 
-    Only the key column is ranked: each task keeps its ``n`` smallest keys, which fixes the
-    boundary key; the rows are then selected by a filter that Parquet statistics can prune,
-    plus as many copies of the boundary key as fill the sample.
+    A quantile sketch of the key gives a threshold below which at least ``n`` rows lie (doubling
+    the share until the count confirms it); the filter on it prunes Parquet row groups, and only
+    the candidate rows get an exact distributed rank. No task ever holds more than its bucket.
     """
-    top = chartevents.select(key).orderBy(key).limit(n)
-    row = top.agg(F.max(key).alias("c")).first()
-    if row is None or row["c"] is None:
-        return chartevents.limit(0)
-    cutoff = row["c"]
-    below = top.where(F.col(key) < F.lit(cutoff)).count()
-    lower = chartevents.where(F.col(key) < F.lit(cutoff))
-    boundary = chartevents.where(F.col(key) == F.lit(cutoff)).limit(n - below)
-    return lower.unionByName(boundary)
+    total = chartevents.count()
+    if total <= n:
+        return chartevents
+    share = min(1.0, 1.1 * n / total + 1e-4)
+    while True:
+        threshold = chartevents.agg(F.percentile_approx(key, share, 100_000).alias("t")).first()["t"]
+        candidates = chartevents.where(F.col(key) <= F.lit(threshold))
+        if share >= 1.0 or candidates.count() >= n:
+            break
+        share = min(1.0, share * 2)
+    ranked = global_rank(candidates, [key])
+    return ranked.where(F.col("rank") < F.lit(n)).drop("rank")
 
 
 def development_sample(spark: SparkSession, data_dir: str) -> DataFrame:

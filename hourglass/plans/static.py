@@ -10,6 +10,7 @@ from hourglass.operators import history
 from hourglass.operators.ranking import exact_split as _exact_split
 from hourglass.operators.ranking import shuffled_batches
 from hourglass.plans.hourly import HourlyJob
+from hourglass.session import checkpoint_root
 from hourglass.sources.tables import Tables
 
 N_DEMOGRAPHIC = len(demo.CATEGORY_COLUMNS)
@@ -106,14 +107,15 @@ def hourly_feature_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Deterministic 60/20/20 split of the temporal-static dataset's admissions, exact sizes."""
-    ids = temporal_static_dataset(spark, data_dir).select("hadm_id")
+    checkpoint_root(spark)
+    ids = temporal_static_dataset(spark, data_dir).select("hadm_id").checkpoint(eager=True)
     return _exact_split(ids, "hadm_id", (0.6, 0.2, 0.2), ("train", "validation", "test"), seed)
 
 
 def training_batches(spark: SparkSession, data_dir: str, seed: int = 0, batch_size: int = 100) -> DataFrame:
     """The train part shuffled by seed and cut into batches of 100."""
     train = exact_split(spark, data_dir, seed).where(F.col("part") == "train").select("hadm_id")
-    return shuffled_batches(train, "hadm_id", batch_size, seed + 1)
+    return shuffled_batches(train.checkpoint(eager=True), "hadm_id", batch_size, seed + 1)
 
 
 def dataset_checks(dataset: DataFrame, n_features: int, admissions: DataFrame, hours: int = 48) -> DataFrame:

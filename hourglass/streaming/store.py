@@ -4,8 +4,9 @@ Layout below ``root``:
 
 * ``versions/v=<k>``: the whole table after the k-th merge (keys plus summed measures);
 * ``ledger``: the ``row_id`` of every merged row with the version that took it, partitioned by
-  the day the row was recorded. Re-delivered copies of a row are identical, so they share that
-  day, and a new batch is only compared with the ledger partitions of its own days;
+  the year the row was recorded. Re-delivered copies of a row are identical, so they share that
+  year, and a new batch is only compared with the ledger partitions of its own years (a live
+  stream touches one or two);
 * ``commits``: one row per applied batch id with the version it produced.
 
 A merge adds the new rows' sums to the cells they touch and inserts new cells (a union followed
@@ -23,14 +24,19 @@ from pyspark.sql import functions as F
 from hourglass.session import path_exists
 
 NO_DAY = "none"
-LEDGER_SCHEMA = "row_id bigint, version int, store_day string"
+LEDGER_SCHEMA = "row_id bigint, version int, store_year string"
 
 
 def store_day(storetime) -> F.Column:
-    """Partition key of the row ledger: the recording day, or ``none`` when it is unknown."""
+    """The recording day of a row (``yyyy-MM-dd``), or ``none`` when it is unknown."""
     return F.coalesce(F.date_format(storetime, "yyyy-MM-dd"), F.lit(NO_DAY))
 
 
+def store_year(day) -> F.Column:
+    """Ledger partition of a recording day: its year (``yyyy``), or ``none``."""
+    return F.substring(day, 1, 4)
+
+
 class KeyedSumStore:
     def __init__(self, spark: SparkSession, root: str, keys: list[str], measures: list[str]):
         self.spark = spark
@@ -69,23 +75,28 @@ class KeyedSumStore:
         return self.spark.read.parquet(self._version_path(version))
 
     # ---- merge -------------------------------------------------------------------------------
-    def merge(self, rows: DataFrame, batches: list[str]) -> int:
+    def merge(self, rows: DataFrame, batches: list[str], years: list[str] | None = None) -> int:
         """Merge ``rows`` (``row_id``, ``store_day``, the keys and the measures) as the given batches.
 
+        ``years`` may name the recording years the rows can hold (else they are looked up).
         Returns the committed version after the merge; batches already applied change nothing.
+        The new rows are persisted for the two writes of the merge and released afterwards.
         """
         version, applied = self.state()
         pending = [b for b in batches if b not in applied]
         if not pending:
             return version
         new_version = version + 1
-        fresh = rows.select("row_id", "store_day", *self.keys, *self.measures).distinct()
+        fresh = (rows.select("row_id", store_year(F.col("store_day")).alias("store_year"), *self.keys, *self.measures)
+                 .distinct())
         if path_exists(self.spark, self._ledger_path()):
-            days = [r[0] for r in fresh.select("store_day").distinct().collect()]
+            if years is None:
+                years = [r[0] for r in fresh.select("store_year").distinct().collect()]
             seen = (self.spark.read.schema(LEDGER_SCHEMA).parquet(self._ledger_path())
-                    .where(F.col("store_day").isin(days) & (F.col("version") <= F.lit(version)))
-                    .select("row_id", "store_day"))
-            fresh = fresh.join(seen, ["row_id", "store_day"], "left_anti")
+                    .where(F.col("store_year").isin(years) & (F.col("version") <= F.lit(version)))
+                    .select("row_id", "store_year"))
+            fresh = fresh.join(seen, ["row_id", "store_year"], "left_anti")
+        fresh = fresh.persist()
         increment = fresh.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
         if version > 0:
             current = self.spark.read.parquet(self._version_path(version))
@@ -94,8 +105,10 @@ class KeyedSumStore:
         else:
             merged = increment
         merged.write.mode("overwrite").parquet(self._version_path(new_version))
-        (fresh.select("row_id", "store_day", F.lit(new_version).alias("version"))
-         .write.mode("append").partitionBy("store_day").parquet(self._ledger_path()))
+        (fresh.select("row_id", "store_year", F.lit(new_version).alias("version"))
+         .repartition("store_year")
+         .write.mode("append").partitionBy("store_year").parquet(self._ledger_path()))
         (self.spark.createDataFrame([(new_version, b) for b in pending], "version int, batch string")
          .coalesce(1).write.mode("append").parquet(self._commits_path()))
+        fresh.unpersist()
         return new_version
