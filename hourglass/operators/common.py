@@ -1,24 +1,14 @@
-"""Small shared helpers: size-checked broadcast and bounded collection of dictionary tables."""
+"""Small shared helpers: bounded collection of dictionary-sized tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Upper bound on rows of a dictionary-sized table (item dictionary, rule table, per-concept
-# statistics, feature list) that is broadcast to every task or read on the driver.
+# Upper bound on rows of a dictionary-sized table (rule table, category dictionary, feature list)
+# that is read on the driver; anything larger is refused.
 DICTIONARY_MAX_ROWS = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DICTIONARY_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unmarked and Spark plans a shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def collect_bounded(df: DataFrame, max_rows: int = DICTIONARY_MAX_ROWS, what: str = "table") -> list:
     """Collect a dictionary-sized frame, refusing when it is larger than ``max_rows``."""
     rows = df.limit(max_rows + 1).collect()

@@ -8,9 +8,15 @@ distinct code), joined to the patient's admissions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.operators.ranking import prefix_sums
+
+EPOCH = datetime.datetime(1970, 1, 1)
+
 # The 25 prior-diagnosis codes of the static features, in vector order, as exact text.
 HISTORY_CODES = [
     "4019", "4280", "42731", "41401", "5849", "25000", "2724", "51881", "5990", "53081", "2720", "2859",
@@ -38,6 +44,20 @@ def _earlier_codes(first_seen: Column, admittime: Column) -> Column:
     return F.coalesce(F.array_sort(F.map_keys(earlier)), F.array().cast("array<string>"))
 
 
+def prior_admission_counts(admissions: DataFrame) -> DataFrame:
+    """Per ``(subject_id, admittime)``: ``n_prior_admissions``, the patient's admissions at earlier times.
+
+    Admissions are counted per instant, then summed over earlier instants with bucketed running
+    sums, so a patient with very many admissions is still split across tasks.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("admittime"))
+    per_time = (admissions.where(F.col("admittime").isNotNull())
+                .groupBy("subject_id", "admittime").agg(F.count(F.lit(1)).alias("_c"))
+                .withColumn("_t", micros))
+    summed = prefix_sums(per_time, "_t", ["_c"], ["subject_id"], prefix="_prior")
+    return summed.select("subject_id", "admittime", F.col("_prior_c").cast("int").alias("n_prior_admissions"))
+
+
 def prior_history_codes(admissions: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Per admission, the sorted distinct codes of the patient's strictly earlier admissions.
 
@@ -45,9 +65,8 @@ def prior_history_codes(admissions: DataFrame, diagnoses: DataFrame) -> DataFram
     ``hadm_id, subject_id, n_prior_admissions, codes``.
     """
     per_patient = first_seen_codes(admissions, diagnoses)
-    earlier = Window.partitionBy("subject_id").orderBy("admittime")
-    adm = admissions.select("hadm_id", "subject_id", "admittime",
-                            (F.rank().over(earlier) - 1).cast("int").alias("n_prior_admissions"))
+    adm = admissions.select("hadm_id", "subject_id", "admittime").join(
+        prior_admission_counts(admissions), ["subject_id", "admittime"], "left")
     joined = adm.join(per_patient, "subject_id", "left")
     return joined.select("hadm_id", "subject_id", "n_prior_admissions",
                          _earlier_codes(F.col("first_seen"), F.col("admittime")).alias("codes"))

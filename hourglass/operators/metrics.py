@@ -1,16 +1,16 @@
 """Classification metrics over prediction tables, grouped by any key columns (for example epoch and split).
 
 Every metric is an aggregation over ``(label, prediction, score, logits)`` rows. ROC points and
-exact AUC work on per-distinct-score class counts, which combine map-side, so only the distinct
-scores of a group reach the window that accumulates them.
+exact AUC work on per-distinct-score class counts, which combine map-side, and accumulate them
+with bucketed running sums, so no epoch and split is ever ordered by a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.operators.ranking import ordered_batches
+from hourglass.operators.ranking import edges_below, ordered_batches, prefix_sums
 
 CLASS_NAMES = ["Alive", "Dead"]
 
@@ -98,11 +98,10 @@ def roc_curve(preds: DataFrame, keys: list[str], score: str = "score") -> DataFr
     At threshold t, rows with score >= t are positive; tied scores form one point.
     """
     counts = _score_counts(preds, keys, score)
-    desc = Window.partitionBy(*keys).orderBy(F.col("_s").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    cum = counts.select(*keys, "_s", F.sum("_pos").over(desc).alias("_tp"), F.sum("_neg").over(desc).alias("_fp"),
-                        F.sum("_pos").over(whole).alias("_P"), F.sum("_neg").over(whole).alias("_N"))
-    cum = cum.where((F.col("_P") > 0) & (F.col("_N") > 0))
+    totals = counts.groupBy(*keys).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
+    cum = prefix_sums(counts, "_s", ["_pos", "_neg"], keys, inclusive=True, descending=True, prefix="_cum")
+    cum = (cum.withColumnRenamed("_cum_pos", "_tp").withColumnRenamed("_cum_neg", "_fp")
+           .join(totals, keys, "inner").where((F.col("_P") > 0) & (F.col("_N") > 0)))
     points = cum.select(*keys, F.col("_s").alias("threshold"), (F.col("_fp") / F.col("_N")).alias("fpr"),
                         (F.col("_tp") / F.col("_P")).alias("tpr"))
     origins = cum.select(*keys).distinct().select(*keys, F.lit(None).cast("double").alias("threshold"),
@@ -117,8 +116,7 @@ def roc_auc(preds: DataFrame, keys: list[str], score: str = "score", out: str =
     half: the sum over distinct scores of ``pos x (negatives below + neg / 2)``, over ``P x N``.
     """
     counts = _score_counts(preds, keys, score)
-    below = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    cum = counts.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    cum = prefix_sums(counts, "_s", ["_neg"], keys, prefix="_below").withColumnRenamed("_below_neg", "_neg_below")
     agg = cum.groupBy(*keys).agg(
         F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0)).alias("_num"),
         F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
@@ -142,7 +140,7 @@ def roc_auc_approx(preds: DataFrame, keys: list[str], score: str = "score", n_bi
     probs = [i / n_bins for i in range(1, n_bins)]
     edges = preds.groupBy(*keys).agg(F.array_distinct(F.percentile_approx(score, probs, 10 * n_bins)).alias("_e"))
     binned = preds.join(edges, keys, "inner").withColumn(
-        "_bin", F.size(F.filter("_e", lambda e: e < F.col(score))).cast("double"))
+        "_bin", edges_below(F.col("_e"), F.col(score), n_bins).cast("double"))
     auc = roc_auc(binned, keys, "_bin", "auc")
     n = preds.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
                                  F.count_if(F.col("label") == 1).alias("_P"), F.count_if(F.col("label") == 0).alias("_N"))

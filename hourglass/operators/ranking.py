@@ -4,7 +4,8 @@ A global rank is computed in three distributed steps: rows are cut into ordered
 approximate quantiles of the leading sort key (equal keys always share a bucket), the rows of
 each bucket are counted and the counts turned into running offsets (a table of at most a few
 thousand rows), and a window per bucket numbers the rows. Ranks are exact; only the bucket sizes
-are approximate.
+are approximate. Running sums (cumulative class counts, cumulative value counts) use the same
+buckets, so no group, however large, is ordered by a single task.
 """
 
 from __future__ import annotations
@@ -14,7 +15,19 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourglass.functions.scalars import bind
+
 DEFAULT_BUCKETS = 512
+# Largest group ordered by one window task; larger groups are split into ordered buckets.
+DIRECT_WINDOW_MAX_ROWS = 1_000_000
+
+
+def largest_group(df: DataFrame, group_cols: list[str]) -> int:
+    """Row count of the largest group (a small aggregation job)."""
+    if not group_cols:
+        return df.count()
+    row = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("m")).first()
+    return int(row["m"] or 0)
 
 
 def _edges_expr(order_col: str, n_buckets: int) -> Column:
@@ -22,32 +35,96 @@ def _edges_expr(order_col: str, n_buckets: int) -> Column:
     return F.array_distinct(F.percentile_approx(F.col(order_col), probs, 10 * n_buckets))
 
 
+def edges_below(edges: Column, x: Column, n_buckets: int) -> Column:
+    """Number of elements of the ascending array ``edges`` (at most ``n_buckets - 1``) below ``x``.
+
+    A binary search of ``log2(n_buckets)`` steps, each bound once, instead of a scan of the array.
+    """
+    steps = []
+    step = 1
+    while step < n_buckets:
+        steps.append(step)
+        step *= 2
+    def advance(step: int):
+        return lambda low: F.when(F.get(edges, low + F.lit(step - 1)) < x, low + F.lit(step)).otherwise(low)
+
+    lo = F.lit(0)
+    for step in reversed(steps):
+        lo = bind(lo, advance(step))
+    return lo
+
+
+def _bucketize(df: DataFrame, lead: str, group_cols: list[str], n_buckets: int) -> DataFrame:
+    """Add ``_b``: an ordered bucket of ``lead`` within the group (equal values share a bucket)."""
+    if group_cols:
+        edges = df.groupBy(*group_cols).agg(_edges_expr(lead, n_buckets).alias("_edges"))
+        with_edges = df.join(edges, group_cols, "inner")
+        return with_edges.withColumn("_b", edges_below(F.col("_edges"), F.col(lead), n_buckets)).drop("_edges")
+    row = df.agg(_edges_expr(lead, n_buckets).alias("_edges")).first()
+    cut = [F.lit(v) for v in (row["_edges"] or [])] if row is not None else []
+    bucket = edges_below(F.array(*cut), F.col(lead), n_buckets) if cut else F.lit(0)
+    return df.withColumn("_b", bucket)
+
+
+def _bucket_offsets(bucketed: DataFrame, group_cols: list[str], sums: dict[str, F.Column]) -> DataFrame:
+    """Per (group, bucket), the totals of every earlier bucket of the group (a small table)."""
+    keys = group_cols + ["_b"]
+    totals = bucketed.groupBy(*keys).agg(*[expr.alias(name) for name, expr in sums.items()])
+    before = (Window.partitionBy(*group_cols) if group_cols else Window).orderBy("_b") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(*keys, *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_off_{name}")
+                                  for name in sums])
+
+
 def global_rank(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None,
                 n_buckets: int = DEFAULT_BUCKETS, rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: the 0-based position of each row in ``order_cols`` order within its group.
 
     ``order_cols[0]`` must be numeric; later columns break ties. Rows with equal full keys get
-    distinct consecutive ranks in an order fixed by the data alone.
+    distinct consecutive ranks in an order fixed by the data alone. Groups checked to be small
+    are numbered by one window each; larger groups (and an ungrouped frame) are bucketed.
     """
     group_cols = list(group_cols or [])
-    lead = order_cols[0]
-    if group_cols:
-        edges = df.groupBy(*group_cols).agg(_edges_expr(lead, n_buckets).alias("_edges"))
-        with_edges = df.join(edges, group_cols, "inner")
-        bucketed = with_edges.withColumn("_b", F.size(F.filter("_edges", lambda e: e < F.col(lead)))).drop("_edges")
-    else:
-        row = df.agg(_edges_expr(lead, n_buckets).alias("_edges")).first()
-        cut = [F.lit(v) for v in (row["_edges"] or [])] if row is not None else []
-        bucket = F.size(F.filter(F.array(*cut), lambda e: e < F.col(lead))) if cut else F.lit(0)
-        bucketed = df.withColumn("_b", bucket)
+    if group_cols and largest_group(df, group_cols) <= DIRECT_WINDOW_MAX_ROWS:
+        w = Window.partitionBy(*group_cols).orderBy(*order_cols)
+        return df.withColumn(rank_col, (F.row_number().over(w) - 1).cast("long"))
+    bucketed = _bucketize(df, order_cols[0], group_cols, n_buckets)
     keys = group_cols + ["_b"]
-    counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1) \
-        if group_cols else Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    offsets = _bucket_offsets(bucketed, group_cols, {"_c": F.count(F.lit(1))})
     within = Window.partitionBy(*keys).orderBy(*order_cols)
     ranked = bucketed.join(offsets, keys, "inner")
-    return ranked.withColumn(rank_col, (F.col("_off") + F.row_number().over(within) - 1).cast("long")).drop("_b", "_off")
+    return ranked.withColumn(rank_col, (F.col("_off__c") + F.row_number().over(within) - 1).cast("long")) \
+        .drop("_b", "_off__c")
+
+
+def prefix_sums(df: DataFrame, order_col: str, weights: list[str], group_cols: list[str] | None = None,
+                inclusive: bool = False, descending: bool = False, prefix: str = "cum_",
+                n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``cum_<w>`` per weight: its sum over the rows before each row (and the row itself when
+    ``inclusive``) in ``order_col`` order within the group.
+
+    Rows must be distinct in ``(group, order_col)``. When the largest group is checked to hold at
+    most ``DIRECT_WINDOW_MAX_ROWS`` rows, one window per group does it; otherwise ordered buckets
+    split every group, so a group of any size is summed by many tasks and only the per-bucket
+    totals meet in a small window.
+    """
+    group_cols = list(group_cols or [])
+    lead = "_key"
+    keyed = df.withColumn(lead, -F.col(order_col) if descending else F.col(order_col))
+    if group_cols and largest_group(df, group_cols) <= DIRECT_WINDOW_MAX_ROWS:
+        frame = Window.partitionBy(*group_cols).orderBy(lead).rowsBetween(Window.unboundedPreceding,
+                                                                          0 if inclusive else -1)
+        for w in weights:
+            keyed = keyed.withColumn(f"{prefix}{w}", F.coalesce(F.sum(w).over(frame), F.lit(0)))
+        return keyed.drop(lead)
+    bucketed = _bucketize(keyed, lead, group_cols, n_buckets)
+    keys = group_cols + ["_b"]
+    offsets = _bucket_offsets(bucketed, group_cols, {w: F.sum(w) for w in weights})
+    frame = Window.partitionBy(*keys).orderBy(lead).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    joined = bucketed.join(offsets, keys, "inner")
+    for w in weights:
+        joined = joined.withColumn(f"{prefix}{w}", F.col(f"_off_{w}") + F.coalesce(F.sum(w).over(frame), F.lit(0)))
+    return joined.drop("_b", lead, *[f"_off_{w}" for w in weights])
 
 
 def hash_key(seed: int, id_col: str) -> Column:

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.operators.ranking import prefix_sums
+
 
 DEFAULT_PROBS = (0.05, 0.95)
 
@@ -28,11 +30,9 @@ def fit_quantiles(values: DataFrame, group: str = "concept", value: str = "value
     exact rational arithmetic. Output: ``group, n, q05, q95`` (one column per probability).
     """
     counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(group)
-    ranked = counts.select(group, value,
-                           F.sum("_c").over(running).alias("_cum"),
-                           F.sum("_c").over(whole).alias("_n"))
+    totals = counts.groupBy(group).agg(F.sum("_c").alias("_n"))
+    ranked = (prefix_sums(counts, value, ["_c"], [group], inclusive=True, prefix="_cum")
+              .withColumnRenamed("_cum_c", "_cum").join(totals, group, "inner"))
     aggs = [F.first("_n").alias("n")]
     for p in probs:
         frac = Fraction(p).limit_denominator(1_000_000)

@@ -1,4 +1,4 @@
-"""The clinical preset: item-id-to-concept dictionary and plausibility rules for MIMIC-III style chart data.
+"""The clinical preset: item-id-to-concept dictionary and plausibility rules for intensive-care chart exports.
 
 Jobs read these as tables (``item_concepts`` and ``value_limits``); this module builds those tables
 for deployments that only have the raw event exports. Values are stated as they must be, as text.

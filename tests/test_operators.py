@@ -225,3 +225,22 @@ def test_weighted_mean_and_best_round(spark):
     assert metrics.select_best(aucs).first().epoch == 2
     none = spark.createDataFrame([(1, 0.0)], "epoch int, auc_pred double")
     assert metrics.select_best(none).count() == 0
+
+
+@pytest.mark.parametrize("n_buckets", [8, 16, 1000])
+def test_edges_below_counts_smaller_edges(spark, n_buckets):
+    df = spark.createDataFrame([(x,) for x in [.05, .1, .25, .3, .6, .7, .8, .9, 1.5]], "x double")
+    edges = F.array(*[F.lit(v) for v in [.1, .2, .3, .6, .7, .8, .9]])
+    got = [r[0] for r in df.select(ranking.edges_below(edges, F.col("x"), n_buckets)).collect()]
+    assert got == [0, 0, 2, 2, 3, 4, 5, 6, 7]
+
+
+def test_bucketed_and_direct_paths_agree(spark, monkeypatch):
+    df = spark.range(0, 2000).select((F.col("id") % 3).alias("g"), ((F.col("id") * 7919) % 2000).alias("k"),
+                                     F.lit(1).alias("w"))
+    direct = sorted(map(tuple, ranking.prefix_sums(df, "k", ["w"], ["g"], inclusive=True).collect()))
+    ranks_direct = sorted(map(tuple, ranking.global_rank(df, ["k"], ["g"]).collect()))
+    monkeypatch.setattr(ranking, "DIRECT_WINDOW_MAX_ROWS", 10)
+    bucketed = sorted(map(tuple, ranking.prefix_sums(df, "k", ["w"], ["g"], inclusive=True, n_buckets=16).collect()))
+    ranks_bucketed = sorted(map(tuple, ranking.global_rank(df, ["k"], ["g"], n_buckets=16).collect()))
+    assert direct == bucketed and ranks_direct == ranks_bucketed
