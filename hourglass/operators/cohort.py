@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.functions import hours_since, parse_decimal, seconds_between
+from hourglass.functions.scalars import hours_floor
 
 
 def icu_cohort(icustays: DataFrame, min_days: float = 1.0) -> DataFrame:
@@ -66,7 +67,7 @@ def hour_offsets(chartevents: DataFrame, admissions: DataFrame, window=(0, 48),
 
 def observation_extract(chartevents: DataFrame, admissions: DataFrame, icustays: DataFrame,
                         item_concepts: DataFrame, min_stay_days: float = 1.0, window=(0, 48),
-                        keep_multiplicity: bool = False) -> DataFrame:
+                        keep_multiplicity: bool = False, hour_binning: str = "round") -> DataFrame:
     """Cohort observations of listed items inside the hour window, one row per ``row_id``.
 
     Steps: keep listed item ids (broadcast dictionary join), drop null admissions, attach the
@@ -74,7 +75,8 @@ def observation_extract(chartevents: DataFrame, admissions: DataFrame, icustays:
     (both ends inclusive), and collapse re-delivered copies. The value stays raw text.
 
     With ``keep_multiplicity`` an observation repeats once per qualifying ICU stay instead of once,
-    which reweights later statistics by the number of stays.
+    which reweights later statistics by the number of stays. ``hour_binning="floor"`` counts whole
+    elapsed hours instead of rounding to the nearest hour.
 
     Re-delivered copies of a row are identical, so a distinct over the kept columns leaves one
     row per ``row_id``; it aggregates partially before its shuffle, so many copies of one row never
@@ -94,7 +96,7 @@ def observation_extract(chartevents: DataFrame, admissions: DataFrame, icustays:
     else:
         anchors = anchors.join(cohort.select("hadm_id"), "hadm_id", "left_semi")
     joined = events.join(anchors, "hadm_id", "inner")
-    hour = hours_since("admittime", "charttime")
+    hour = hours_floor("admittime", "charttime") if hour_binning == "floor" else hours_since("admittime", "charttime")
     kept = joined.withColumn("hour", hour).where(F.col("hour").between(window[0], window[1]))
     kept = kept.select("row_id", "hadm_id", "subject_id", "itemid", "concept", "unit",
                        "charttime", "hour", "valuenum")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.operators.ranking import edges_below, ordered_batches, prefix_sums
+from hourglass.operators.ranking import edges_below, materialize, ordered_batches, prefix_sums
 
 CLASS_NAMES = ["Alive", "Dead"]
 
@@ -88,8 +88,9 @@ def precision_recall_f1(preds: DataFrame, keys: list[str], pos_label: int = 0) -
 
 
 def _score_counts(preds: DataFrame, keys: list[str], score: str) -> DataFrame:
-    return preds.groupBy(*keys, F.col(score).alias("_s")).agg(
-        F.count_if(F.col("label") == 1).alias("_pos"), F.count_if(F.col("label") == 0).alias("_neg"))
+    """Class counts per distinct score, written once (they feed both totals and running sums)."""
+    return materialize(preds.groupBy(*keys, F.col(score).alias("_s")).agg(
+        F.count_if(F.col("label") == 1).alias("_pos"), F.count_if(F.col("label") == 0).alias("_neg")))
 
 
 def roc_curve(preds: DataFrame, keys: list[str], score: str = "score") -> DataFrame:
@@ -99,7 +100,8 @@ def roc_curve(preds: DataFrame, keys: list[str], score: str = "score") -> DataFr
     """
     counts = _score_counts(preds, keys, score)
     totals = counts.groupBy(*keys).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
-    cum = prefix_sums(counts, "_s", ["_pos", "_neg"], keys, inclusive=True, descending=True, prefix="_cum")
+    cum = prefix_sums(counts, "_s", ["_pos", "_neg"], keys, inclusive=True, descending=True, prefix="_cum",
+                      materialized=True)
     cum = (cum.withColumnRenamed("_cum_pos", "_tp").withColumnRenamed("_cum_neg", "_fp")
            .join(totals, keys, "inner").where((F.col("_P") > 0) & (F.col("_N") > 0)))
     points = cum.select(*keys, F.col("_s").alias("threshold"), (F.col("_fp") / F.col("_N")).alias("fpr"),
@@ -116,7 +118,8 @@ def roc_auc(preds: DataFrame, keys: list[str], score: str = "score", out: str =
     half: the sum over distinct scores of ``pos x (negatives below + neg / 2)``, over ``P x N``.
     """
     counts = _score_counts(preds, keys, score)
-    cum = prefix_sums(counts, "_s", ["_neg"], keys, prefix="_below").withColumnRenamed("_below_neg", "_neg_below")
+    cum = prefix_sums(counts, "_s", ["_neg"], keys, prefix="_below", materialized=True) \
+        .withColumnRenamed("_below_neg", "_neg_below")
     agg = cum.groupBy(*keys).agg(
         F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0)).alias("_num"),
         F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))

@@ -16,12 +16,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions.scalars import bind
+from hourglass.session import checkpoint_root
 
 DEFAULT_BUCKETS = 512
 # Largest group ordered by one window task; larger groups are split into ordered buckets.
 DIRECT_WINDOW_MAX_ROWS = 1_000_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used before a size check, so that the check and the work after it read the same files
+    instead of evaluating the upstream plan twice.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def largest_group(df: DataFrame, group_cols: list[str]) -> int:
     """Row count of the largest group (a small aggregation job)."""
     if not group_cols:
@@ -85,6 +96,7 @@ def global_rank(df: DataFrame, order_cols: list[str], group_cols: list[str] | No
     are numbered by one window each; larger groups (and an ungrouped frame) are bucketed.
     """
     group_cols = list(group_cols or [])
+    df = materialize(df)
     if group_cols and largest_group(df, group_cols) <= DIRECT_WINDOW_MAX_ROWS:
         w = Window.partitionBy(*group_cols).orderBy(*order_cols)
         return df.withColumn(rank_col, (F.row_number().over(w) - 1).cast("long"))
@@ -99,17 +111,20 @@ def global_rank(df: DataFrame, order_cols: list[str], group_cols: list[str] | No
 
 def prefix_sums(df: DataFrame, order_col: str, weights: list[str], group_cols: list[str] | None = None,
                 inclusive: bool = False, descending: bool = False, prefix: str = "cum_",
-                n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                n_buckets: int = DEFAULT_BUCKETS, materialized: bool = False) -> DataFrame:
     """Add ``cum_<w>`` per weight: its sum over the rows before each row (and the row itself when
     ``inclusive``) in ``order_col`` order within the group.
 
     Rows must be distinct in ``(group, order_col)``. When the largest group is checked to hold at
     most ``DIRECT_WINDOW_MAX_ROWS`` rows, one window per group does it; otherwise ordered buckets
     split every group, so a group of any size is summed by many tasks and only the per-bucket
-    totals meet in a small window.
+    totals meet in a small window. The input is written once first (skip it with
+    ``materialized=True`` when the caller already did).
     """
     group_cols = list(group_cols or [])
     lead = "_key"
+    if not materialized:
+        df = materialize(df)
     keyed = df.withColumn(lead, -F.col(order_col) if descending else F.col(order_col))
     if group_cols and largest_group(df, group_cols) <= DIRECT_WINDOW_MAX_ROWS:
         frame = Window.partitionBy(*group_cols).orderBy(lead).rowsBetween(Window.unboundedPreceding,

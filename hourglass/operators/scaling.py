@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.operators.ranking import prefix_sums
+from hourglass.operators.ranking import materialize, prefix_sums
 
 
 DEFAULT_PROBS = (0.05, 0.95)
@@ -29,9 +29,9 @@ def fit_quantiles(values: DataFrame, group: str = "concept", value: str = "value
     values of each group then finds the first value reaching each rank. Ranks are compared in
     exact rational arithmetic. Output: ``group, n, q05, q95`` (one column per probability).
     """
-    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = materialize(values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")))
     totals = counts.groupBy(group).agg(F.sum("_c").alias("_n"))
-    ranked = (prefix_sums(counts, value, ["_c"], [group], inclusive=True, prefix="_cum")
+    ranked = (prefix_sums(counts, value, ["_c"], [group], inclusive=True, prefix="_cum", materialized=True)
               .withColumnRenamed("_cum_c", "_cum").join(totals, group, "inner"))
     aggs = [F.first("_n").alias("n")]
     for p in probs:

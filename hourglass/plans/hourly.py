@@ -33,7 +33,7 @@ class HourlyJob:
 
     def __init__(self, tables: Tables, preset: str = cleaning.INTENDED, scaling_method: str = "quantile",
                  exact: bool = True, hours: int = grid.GRID_HOURS, min_stay_days: float = 1.0,
-                 materialize: bool = True):
+                 materialize: bool = True, hour_binning: str = "round"):
         self.t = tables
         self.preset = preset
         self.scaling_method = scaling_method
@@ -41,12 +41,13 @@ class HourlyJob:
         self.hours = hours
         self.min_stay_days = min_stay_days
         self.materialize = materialize
+        self.hour_binning = hour_binning
 
     @cached_property
     def extract(self) -> DataFrame:
         t = self.t
         return _extract(t.chartevents, t.admissions, t.icustays, t.item_concepts,
-                        min_stay_days=self.min_stay_days, window=(0, self.hours))
+                        min_stay_days=self.min_stay_days, window=(0, self.hours), hour_binning=self.hour_binning)
 
     @cached_property
     def plausible(self) -> DataFrame:

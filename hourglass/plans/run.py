@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from hourglass.operators import cleaning, demographics
 from hourglass.operators import visits as visit_ops
-from hourglass.operators.ranking import exact_split
 from hourglass.operators.cohort import OBSERVATION_EXTRACT_COLUMNS
 from hourglass.plans import profiles, static, training
 from hourglass.plans.hourly import HourlyJob
@@ -81,10 +80,10 @@ def run_sample(spark: SparkSession, data_dir: str, out: str) -> None:
 def run_train(spark: SparkSession, data_dir: str, out: str, seed: int = 0) -> None:
     """Train on the temporal-static dataset, store the selected model, its round history and test scores."""
     data = static.temporal_static_dataset(spark, data_dir).checkpoint(eager=True)
-    parts = exact_split(data.select("hadm_id"), "hadm_id", (0.8, 0.2), ("train", "test"), seed)
-    joined = data.join(parts, "hadm_id")
+    joined = training.holdout_parts(data, seed)
     test = joined.where(F.col("part") == "test")
-    trained = training.train_rounds(joined.where(F.col("part") == "train"), test, seed=seed)
+    trained = training.train_rounds(joined.where(F.col("part") == "fit"), joined.where(F.col("part") == "validation"),
+                                    seed=seed)
     model = training.save_and_reload(spark, trained, f"{out}/model")
     write_table(trained.history, f"{out}/history")
     write_table(training.predictions(model, training._features(test), trained.best_round, "test"), f"{out}/scores")

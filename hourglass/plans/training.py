@@ -98,15 +98,24 @@ def iterative_training_rounds(spark: SparkSession, data_dir: str, seed: int = 0)
     return trained.history.withColumn("selected", F.col("epoch") == F.lit(trained.best_round))
 
 
+def holdout_parts(data: DataFrame, seed: int = 0) -> DataFrame:
+    """``data`` with ``part``: an exact 80/20 train/test split, then 20% of train held out as validation."""
+    outer = exact_split(data.select("hadm_id"), "hadm_id", (0.8, 0.2), ("train", "test"), seed)
+    inner = exact_split(outer.where(F.col("part") == "train").select("hadm_id"), "hadm_id", (0.8, 0.2),
+                        ("fit", "validation"), seed + 1).withColumnRenamed("part", "inner")
+    parts = outer.join(inner, "hadm_id", "left").select(
+        "hadm_id", F.when(F.col("part") == "test", "test").otherwise(F.col("inner")).alias("part"))
+    return data.join(parts, "hadm_id")
+
+
 def train_mortality_classifier(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Fit on an exact 80% of admissions, keep the best round, save and reload it, and score the other 20%."""
+    """Fit on an exact 80% of admissions (rounds chosen on a held-out fifth of it), save and reload
+    the chosen model, and score the other 20%."""
     data = _dataset(spark, data_dir).checkpoint(eager=True)
-    parts = exact_split(data.select("hadm_id"), "hadm_id", (0.8, 0.2), ("train", "test"), seed)
-    joined = data.join(parts, "hadm_id")
-    test = joined.where(F.col("part") == "test")
-    trained = train_rounds(joined.where(F.col("part") == "train"), test, seed=seed)
+    joined = holdout_parts(data, seed)
+    trained = train_rounds(joined.where(F.col("part") == "fit"), joined.where(F.col("part") == "validation"), seed=seed)
     model = save_and_reload(spark, trained, run_folder(spark, "mortality_classifier") + "/model")
-    scored = predictions(model, _features(test), trained.best_round, "test")
+    scored = predictions(model, _features(joined.where(F.col("part") == "test")), trained.best_round, "test")
     return scored.select("hadm_id", "label", "score", F.when(F.col("score") > 0.5, 1).otherwise(0).alias("prediction"))
 
 

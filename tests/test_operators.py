@@ -244,3 +244,11 @@ def test_bucketed_and_direct_paths_agree(spark, monkeypatch):
     bucketed = sorted(map(tuple, ranking.prefix_sums(df, "k", ["w"], ["g"], inclusive=True, n_buckets=16).collect()))
     ranks_bucketed = sorted(map(tuple, ranking.global_rank(df, ["k"], ["g"], n_buckets=16).collect()))
     assert direct == bucketed and ranks_direct == ranks_bucketed
+
+
+def test_floor_binning_counts_whole_hours(spark):
+    from hourglass.functions.scalars import hours_floor
+    secs = [-1, 0, 1799, 1800, 3599, 3600]
+    rows = [(s, T0, T0 + dt.timedelta(seconds=s)) for s in secs]
+    df = spark.createDataFrame(rows, "s long, a timestamp_ntz, t timestamp_ntz")
+    assert [r[0] for r in df.orderBy("s").select(hours_floor("a", "t")).collect()] == [-1, 0, 0, 0, 0, 1]
