@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.operators import metrics, models
-from hourglass.operators.ranking import exact_split
+from hourglass.operators.ranking import exact_split, materialize
 from hourglass.plans.static import TemporalStaticJob
 from hourglass.session import run_folder
 from hourglass.sources.tables import Tables
@@ -48,13 +48,16 @@ def predictions(model, data: DataFrame, round_no: int, split: str) -> DataFrame:
 
 def train_rounds(train: DataFrame, validation: DataFrame, rounds: int = 8, iters_per_round: int = 10,
                  hidden: int = 16, seed: int = 0) -> TrainedModel:
-    """Warm-started training rounds; returns the round with the best validation AUC and the per-round history."""
+    """Warm-started training rounds; returns the round with the best validation AUC and the per-round history.
+
+    All rounds are fitted first (each from the previous round's weights); the predictions of every
+    round on train and validation are then evaluated together in one pass over ``(round, split)``.
+    """
     train_f = _features(train).cache()
     val_f = _features(validation).cache()
     n_inputs = len(train_f.first()["features"])
     weights = None
-    best = None
-    hist = []
+    fitted = []
     for r in range(1, rounds + 1):
         mlp = MultilayerPerceptronClassifier(layers=[n_inputs, hidden, 2], maxIter=iters_per_round, seed=seed,
                                              featuresCol="features", labelCol="label_d", stepSize=0.03)
@@ -62,20 +65,23 @@ def train_rounds(train: DataFrame, validation: DataFrame, rounds: int = 8, iters
             mlp.setInitialWeights(weights)
         model = mlp.fit(train_f)
         weights = model.weights
-        preds = predictions(model, train_f, r, "train").unionByName(predictions(model, val_f, r, "validation"))
-        curve = metrics.learning_curve(preds, ["epoch", "split"]).collect()
-        hist.extend(curve)
-        val = [row for row in curve if row["split"] == "validation"]
-        auc = val[0]["auc_score"] if val and val[0]["auc_score"] is not None else -1.0
-        if best is None or auc > best[0]:
-            best = (auc, r, model)
+        fitted.append(model)
+    preds = None
+    for r, model in enumerate(fitted, start=1):
+        both = predictions(model, train_f, r, "train").unionByName(predictions(model, val_f, r, "validation"))
+        preds = both if preds is None else preds.unionByName(both)
+    columns = ["epoch", "split", "loss", "accuracy", "auc_score", "auc_pred"]
+    history = metrics.learning_curve(materialize(preds), ["epoch", "split"]).select(*columns)
+    rows = history.collect()
+    val = sorted((row for row in rows if row["split"] == "validation"),
+                 key=lambda row: (-(row["auc_score"] if row["auc_score"] is not None else -1.0), row["epoch"]))
+    best_round = val[0]["epoch"] if val else len(fitted)
     train_f.unpersist()
     val_f.unpersist()
     spark = train.sparkSession
     schema = "epoch int, split string, loss double, accuracy double, auc_score double, auc_pred double"
-    history = spark.createDataFrame([tuple(row[c] for c in ["epoch", "split", "loss", "accuracy", "auc_score", "auc_pred"])
-                                     for row in hist], schema)
-    return TrainedModel(best[2], best[1], history)
+    history = spark.createDataFrame([tuple(row[c] for c in columns) for row in rows], schema)
+    return TrainedModel(fitted[best_round - 1], best_round, history)
 
 
 def save_and_reload(spark: SparkSession, trained: TrainedModel, path: str) -> MultilayerPerceptronClassificationModel:
