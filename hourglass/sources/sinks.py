@@ -38,6 +38,14 @@ def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
     write_table(vocabulary.coalesce(1), path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as header CSV from the executors (one file per task), replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+def write_csv(df: DataFrame, path: str, null_value: str = "") -> None:
+    """Write ``df`` as header CSV from the executors (one file per task), replacing earlier output.
+
+    Text is written exactly (edge white space kept). With the default ``null_value`` an empty
+    field means null; pass a marker such as ``\\N`` to keep empty strings and nulls apart.
+    """
+    (df.write.mode("overwrite").option("header", True)
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", null_value).option("emptyValue", '""')
+     .csv(path))

@@ -57,11 +57,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
+                   null_value: str = "") -> DataFrame:
     """Read a header CSV export of a table under its declared schema (column names match case-insensitively).
 
     Malformed fields become null instead of failing the load; numeric text that should stay text
-    (``valuenum`` of chartevents, every code column) is declared as string.
+    (``valuenum`` of chartevents, every code column) is declared as string and kept exactly, edge
+    white space included. An empty field is null unless another ``null_value`` marker is given.
     """
     return (spark.read.schema(SCHEMAS[name])
             .option("header", True)
@@ -69,6 +71,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str, timestamp_format:
             .option("timestampNTZFormat", timestamp_format)
             .option("multiLine", True)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", null_value)
             .csv(path))
 
 
