@@ -47,11 +47,9 @@ def blocks(n: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def similarity(a: str, b: str) -> Column:
-    """Shared over all shingles, each counted as often as it occurs."""
-    shared = f"""aggregate(array_distinct({a}), 0, (n, x) -> n + least(
-        size(filter({a}, y -> y = x)), size(filter({b}, y -> y = x))))"""
-    return F.expr(f"{shared} / (size({a}) + size({b}) - {shared})")
+def counted(hashes: str) -> Column:
+    """The hashes with their repeats told apart, so that common elements count as often as both have them."""
+    return F.expr(f"transform({hashes}, (x, i) -> xxhash64(x, size(filter(slice({hashes}, 1, i), y -> y = x))))")
 
 
 def small(df: DataFrame, rows: int) -> DataFrame:
@@ -69,7 +67,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """
     scratch = Scratch(docs.sparkSession, "decontamination")
     items = scratch.save(benchmark.select(F.col(item_col).alias("item_id"), shingles(F.col(item_text_col), width).alias("item"))
-                         .where(F.size("item") > 0).withColumns({"length": F.size("item"), "item_bits": simhash("item")}), "items")
+                         .where(F.size("item") > 0).withColumns({"length": F.size("item"), "item_bits": simhash("item"), "item_set": counted("item")}), "items")
     wanted = scratch.save(items.select(F.explode("item").alias("shingle"), "length").distinct(), "shingles")
     n_wanted = wanted.count()
 
@@ -92,16 +90,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         array(greatest(size(hashes) - length, 0))))""")
     windows = found.withColumn("word", F.explode(starts)) \
         .select("doc_id", "word", "length", F.slice("hashes", F.col("word") + 1, F.col("length")).alias("window"))
-    windows = scratch.save(windows.distinct().withColumn("bits", simhash("window")), "windows")
+    # A fixed number of partitions: the few rows cost much more than their size tells.
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    windows = windows.distinct().repartition(spread, "doc_id", "word", "length")
+    windows = scratch.save(windows.select("doc_id", "word", "length", simhash("window").alias("bits"),
+                                          counted("window").alias("window_set")), "windows")
 
     masks = F.array(*[F.lit(m) for m in blocks(max_bits + 1)])
     def keyed(df: DataFrame, bits: str) -> DataFrame:
         return df.withColumn("masks", masks).select("*", F.posexplode("masks").alias("block", "mask")) \
             .withColumn("key", F.col(bits).bitwiseAND(F.col("mask"))).drop("mask")
 
-    pairs = keyed(windows, "bits").join(small(keyed(items, "item_bits").drop("masks"), n_wanted), ["length", "block", "key"])
+    pairs = keyed(windows, "bits").join(small(keyed(items, "item_bits").drop("masks", "item"), n_wanted), ["length", "block", "key"])
     first_block = F.expr("not exists(slice(masks, 1, block), m -> ((bits ^ item_bits) & m) = 0)")
     near = pairs.where((F.bit_count(F.expr("bits ^ item_bits")) <= max_bits) & first_block)
-    scored = near.withColumn("similarity", similarity("item", "window")).where(F.col("similarity") >= min_similarity)
+    shared, both = F.size(F.array_intersect("item_set", "window_set")), F.size("item_set") + F.size("window_set")
+    scored = near.withColumn("similarity", shared / (both - shared)).where(F.col("similarity") >= min_similarity)
     best = F.max_by(F.struct("word", "similarity"), F.struct("similarity", -F.col("word"))).alias("best")
     return scored.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")

@@ -18,6 +18,8 @@ from hourglass.llm.scratch import Scratch
 
 VOCABULARY = 10_000
 BACKOFF = 0.4
+# Texts expanded at a time, so that a batch of long ones needs little memory.
+TEXTS_AT_ONCE = 500
 
 
 def words(text: str | None) -> list[str]:
@@ -45,7 +47,7 @@ def bigrams(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
     numbers, size = {w: i for i, w in enumerate(vocabulary)}, len(vocabulary)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             parts, lengths = [np.zeros(0, np.int64)], []
             for text in batch.column(1):
                 found = words(text.as_py())

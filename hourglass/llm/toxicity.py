@@ -83,7 +83,9 @@ def lower_words(text: str | None) -> set[str]:
     """Distinct lower-case words, and letters written with gaps between them as one word."""
     text = (text or "").lower()
     words = set(text.split())
-    words.update(re.sub(r"[ .*_-]", "", gap) for gap in GAPS.findall(text))
+    for gap in GAPS.findall(text):
+        letters = re.sub(r"[ .*_-]", "", gap)
+        words |= {letters, letters[1:], letters[:-1]}  # a one-letter word may stand beside the spread one
     return words
 
 
