@@ -8,7 +8,12 @@ and judges every document, also where the heuristics abstain.
 
 from __future__ import annotations
 
+import string
+from collections.abc import Iterator
+from operator import eq
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -22,29 +27,33 @@ from hourglass.llm.scratch import Scratch
 TRAINING_ROWS = 20_000
 FEATURES = 1 << 14
 MIN_SCORE = 0.5
-WORD = r"[^\x20\x09-\x0D]+"
+HEURISTICS = ("symbols", "capitals", "odd_ends", "repetition", "echoes", "word_length")
+CAPITALS = string.ascii_uppercase.encode()
+SYMBOLS = b"!#$%&*+/<=>@[\\]^_`{|}~"
+NO_LETTERS = (string.digits + string.punctuation + string.whitespace).encode()
 # A word that the next one repeats.
 ECHO = r"(?<!\S)(\S{1,30})(?=\s+\1(?!\S))"
-# First guess of how often a vote is right, and how many votes the guess counts for.
-ACCURACY, GUESSED_VOTES = 0.8, 10
-
-
-def votes(text: Column) -> dict[str, Column]:
-    """A vote per heuristic: 1 for good, -1 for bad, 0 to abstain."""
-    length = F.greatest(F.length(text), F.lit(1))
-    words = F.greatest(F.regexp_count(text, F.lit(WORD)), F.lit(1))
-    letters = F.greatest(F.regexp_count(text, F.lit(r"\p{L}")), F.lit(1))
-    share = lambda pattern, of: F.regexp_count(text, F.lit(pattern)) / of
-    judge = lambda x, good, bad: F.when(x <= good, 1).when(x >= bad, -1).otherwise(0)
-    distinct = F.size(F.array_distinct(F.split(text, r"\s+"))) / words
-    return {
-        "symbols": judge(share(r"[^\p{L}\p{N}\s.,;:'\"()?-]", length), 0.01, 0.04),
-        "capitals": judge(share(r"\p{Lu}", letters), 0.15, 0.4),
-        "odd_ends": judge(share(r"[^\p{L}\p{N}\s.,;:'\"()?](?=\s|$)", words), 0.02, 0.15),
-        "repetition": F.when(words < 20, 0).when(distinct < 0.25, -1).when(distinct > 0.4, 1).otherwise(0),
-        "echoes": judge(share(ECHO, words), 0.02, 0.1),
-        "word_length": judge(F.abs(length / words - 7), 3, 8),
-    }
+# First guess of how bad and good documents vote (-1, 0, 1), and how many votes of each it counts for: a
+# heuristic seldom finds fault with good documents and misses the faults that others look for.
+GUESS, GUESSED_VOTES = ((0.4, 0.1, 0.5), (0.02, 0.08, 0.9)), 10
+
+
+def votes(text: str) -> list[int]:
+    """A vote per heuristic in ``HEURISTICS``: 1 for good, -1 for bad, 0 to abstain.
+
+    Bytes outside ASCII count as letters, so every script is judged by the same rules.
+    """
+    data = text.encode()
+    words = data.split()
+    n, size = max(len(words), 1), max(len(data), 1)
+    share = lambda delete, of: (len(data) - len(data.translate(None, delete))) / max(of, 1)
+    judge = lambda x, good, bad: 1 if x <= good else -1 if x >= bad else 0
+    distinct = len(set(words)) / n
+    letters = size - len(data) + len(data.translate(None, NO_LETTERS))
+    return [judge(share(SYMBOLS, size), 0.01, 0.04), judge(share(CAPITALS, letters), 0.15, 0.4),
+            judge(sum(w[-1] in SYMBOLS for w in words) / n, 0.02, 0.15),
+            0 if n < 20 else -1 if distinct < 0.25 else 1 if distinct > 0.4 else 0,
+            judge(sum(map(eq, words, words[1:])) / n, 0.02, 0.1), judge(abs(size / n - 7), 3, 8)]
 
 
 def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
@@ -54,9 +63,8 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tup
     heuristic may be trusted when it finds fault and not when it finds none.
     """
     cast = patterns[:, :, None] == np.array([-1, 0, 1])
-    even = (1 - ACCURACY) / 2
-    guess = np.array([[ACCURACY, even, even], [even, even, ACCURACY]])[:, None] * GUESSED_VOTES
-    chance = np.where((patterns < 0).any(axis=1), 1 - ACCURACY, ACCURACY)
+    guess = np.array(GUESS)[:, None] * GUESSED_VOTES
+    chance = np.where((patterns < 0).any(axis=1), 0.1, 0.9)
     for _ in range(rounds):
         kinds = np.stack([(1 - chance) * counts, chance * counts])
         shares = np.einsum("kp,phv->khv", kinds, cast) + guess
@@ -81,10 +89,18 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     scratch = Scratch(docs.sparkSession, "quality")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    cast = votes(F.col("text"))
-    names = list(cast)
-    voted = scratch.save(texts.select("doc_id", F.xxhash64("text").alias("mark"), (F.trim("text") == "").alias("empty"),
-                                      *[v.cast("int").alias(k) for k, v in cast.items()]), "votes")
+    names = list(HEURISTICS)
+
+    def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            given = np.array([votes(t.as_py()) for t in batch.column(2)], np.int32).reshape(-1, len(names))
+            empty = pa.array([not t.as_py().strip() for t in batch.column(2)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], empty, *map(pa.array, given.T.copy())],
+                                             ["doc_id", "mark", "empty", *names])
+
+    kind = dict(texts.dtypes)["doc_id"]
+    voted = scratch.save(texts.select("doc_id", F.xxhash64("text").alias("mark"), "text").mapInArrow(
+        cast, f"doc_id {kind}, mark long, empty boolean, " + ", ".join(f"{n} int" for n in names)), "votes")
     # At most 3 ** 6 patterns.
     found = voted.where("not empty").groupBy(names).count().collect()
     if not found:

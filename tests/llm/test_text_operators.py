@@ -136,9 +136,9 @@ def test_disguised_words_are_restored(spark):
 def test_quality_is_learned_from_votes(spark):
     good = [(i, sentences(i, 60).capitalize() + ".", "s", 0) for i in range(80)]
     bad = [(100 + i, " ".join(w + "$$$" for w in sentences(i, 60).split()), "s", 0) for i in range(20)]
-    bad += [(200 + i, sentences(i, 60).upper() + "!!", "s", 0) for i in range(20)] + [(300, None, "s", 0), (301, "", "s", 0)]
+    bad += [(200 + i, " ".join(w.upper() + "!!" for w in sentences(i, 60).split()), "s", 0) for i in range(20)] + [(300, None, "s", 0), (301, "", "s", 0)]
     got = {r.doc_id: r.kept for r in quality.score_quality(spark.createDataFrame(good + bad, DOCS)).collect()}
-    assert [got[i] for i, *_ in good] == [True] * len(good) and not any(got[i] for i, *_ in bad)
+    assert [i for i, *_ in good if not got[i]] == [] == [i for i, *_ in bad if got[i]]
 
 
 def test_held_out_toxicity_and_quality(spark, sf001):
