@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions import age_in_years
-from hourglass.operators.common import collect_bounded
+from hourglass.operators.ranking import materialize
 from hourglass.operators.scaling import fit_quantiles
 
 # Names of the five age buckets, youngest first.
@@ -81,15 +81,13 @@ def fit_category_dictionary(categorical: DataFrame, columns=CATEGORY_COLUMNS) ->
 def encode_categories(categorical: DataFrame, dictionary: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     """Replace each categorical column by its dictionary id; ``features`` holds the ids as floats.
 
-    The dictionary (a few hundred category values at most) is read once and applied as a constant
-    map, so encoding four columns needs no join and the dictionary is computed once.
+    The dictionary is written once and joined per column, so it may hold any number of values.
     """
-    entries = collect_bounded(dictionary.select("value", "id"), what="category dictionary")
-    lookup = F.create_map(*[x for r in sorted(entries, key=lambda r: r["id"]) for x in (F.lit(r["value"]), F.lit(r["id"]))]) \
-        if entries else F.create_map().cast("map<string,int>")
+    dictionary = materialize(dictionary.select("value", "id"))
     out = categorical
     for c in columns:
-        out = out.withColumn(f"{c}_id", F.try_element_at(lookup, F.col(c)))
+        ids = dictionary.select(F.col("value").alias("_value"), F.col("id").alias(f"{c}_id"))
+        out = out.join(ids, F.col(c) == F.col("_value"), "left").drop("_value")
     return out.withColumn("features", F.array(*[F.col(f"{c}_id") for c in columns]).cast("array<float>"))
 
 

@@ -1,11 +1,9 @@
-"""Exact global ranks, splits of exact sizes and batches, without funnelling rows into one partition.
-
-A global rank is computed in three distributed steps: rows are cut into ordered buckets by
-approximate quantiles of the leading sort key (equal keys always share a bucket), the rows of
-each bucket are counted and the counts turned into running offsets (a table of at most a few
-thousand rows), and a window per bucket numbers the rows. Ranks are exact; only the bucket sizes
-are approximate. Running sums (cumulative class counts, cumulative value counts) use the same
-buckets, so no group, however large, is ordered by a single task.
+"""Exact global ranks, running sums, splits of exact sizes and batches, for groups of any size.
+
+Rows are dealt out by ranges of group and sort key, so a large group spans many partitions, and
+written once with their partition's number. Totals per group and partition (a small table) give what
+comes before each partition, and a window within it adds the rest. One path serves every size, and
+rows with a null group form a group like any other.
 """
 
 from __future__ import annotations
@@ -18,34 +16,17 @@ from pyspark.sql import functions as F
 from hourglass.functions.scalars import bind
 from hourglass.session import checkpoint_root
 
-DEFAULT_BUCKETS = 512
-# Largest group ordered by one window task; larger groups are split into ordered buckets.
-DIRECT_WINDOW_MAX_ROWS = 1_000_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
 
-    Used before a size check, so that the check and the work after it read the same files
-    instead of evaluating the upstream plan twice.
+    Used before work that reads its input several times, so that all of it reads the same files
+    instead of evaluating the upstream plan again.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def largest_group(df: DataFrame, group_cols: list[str]) -> int:
-    """Row count of the largest group (a small aggregation job)."""
-    if not group_cols:
-        return df.count()
-    row = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("m")).first()
-    return int(row["m"] or 0)
-
-
-def _edges_expr(order_col: str, n_buckets: int) -> Column:
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    return F.array_distinct(F.percentile_approx(F.col(order_col), probs, 10 * n_buckets))
-
-
 def edges_below(edges: Column, x: Column, n_buckets: int) -> Column:
     """Number of elements of the ascending array ``edges`` (at most ``n_buckets - 1``) below ``x``.
 
@@ -65,81 +46,59 @@ def edges_below(edges: Column, x: Column, n_buckets: int) -> Column:
     return lo
 
 
-def _bucketize(df: DataFrame, lead: str, group_cols: list[str], n_buckets: int) -> DataFrame:
-    """Add ``_b``: an ordered bucket of ``lead`` within the group (equal values share a bucket)."""
-    if group_cols:
-        edges = df.groupBy(*group_cols).agg(_edges_expr(lead, n_buckets).alias("_edges"))
-        with_edges = df.join(edges, group_cols, "inner")
-        return with_edges.withColumn("_b", edges_below(F.col("_edges"), F.col(lead), n_buckets)).drop("_edges")
-    row = df.agg(_edges_expr(lead, n_buckets).alias("_edges")).first()
-    cut = [F.lit(v) for v in (row["_edges"] or [])] if row is not None else []
-    bucket = edges_below(F.array(*cut), F.col(lead), n_buckets) if cut else F.lit(0)
-    return df.withColumn("_b", bucket)
+def _ordered_parts(df: DataFrame, group_cols: list[str], order_cols: list[str], n_parts: int | None) -> DataFrame:
+    """``df`` in partitions that follow ``group_cols`` and ``order_cols``, numbered by ``_part`` and written once."""
+    keys = [*group_cols, *order_cols]
+    ranged = df.repartitionByRange(n_parts, *keys) if n_parts else df.repartitionByRange(*keys)
+    return materialize(ranged.withColumn("_part", F.spark_partition_id()))
 
 
-def _bucket_offsets(bucketed: DataFrame, group_cols: list[str], sums: dict[str, F.Column]) -> DataFrame:
-    """Per (group, bucket), the totals of every earlier bucket of the group (a small table)."""
-    keys = group_cols + ["_b"]
-    totals = bucketed.groupBy(*keys).agg(*[expr.alias(name) for name, expr in sums.items()])
-    before = (Window.partitionBy(*group_cols) if group_cols else Window).orderBy("_b") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(*keys, *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_off_{name}")
-                                  for name in sums])
+def _with_totals_before(parts: DataFrame, group_cols: list[str], sums: dict[str, Column]) -> DataFrame:
+    """Add ``_off_<name>``: the total over the group's rows in earlier partitions."""
+    totals = parts.groupBy(*group_cols, "_part").agg(*[expr.alias(name) for name, expr in sums.items()])
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*group_cols, "_part"]
+    offsets = totals.select(*[F.col(k).alias(f"_of_{k}") for k in keys],
+                            *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_off_{name}") for name in sums])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    return parts.join(offsets, same).drop(*[f"_of_{k}" for k in keys])
 
 
 def global_rank(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None,
-                n_buckets: int = DEFAULT_BUCKETS, rank_col: str = "rank") -> DataFrame:
+                n_parts: int | None = None, rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: the 0-based position of each row in ``order_cols`` order within its group.
 
-    ``order_cols[0]`` must be numeric; later columns break ties. Rows with equal full keys get
-    distinct consecutive ranks in an order fixed by the data alone. Groups checked to be small
-    are numbered by one window each; larger groups (and an ungrouped frame) are bucketed.
+    Later columns break ties of earlier ones; rows with equal full keys get distinct consecutive
+    ranks. ``n_parts`` overrides the number of partitions, which changes no rank.
     """
     group_cols = list(group_cols or [])
-    df = materialize(df)
-    if group_cols and largest_group(df, group_cols) <= DIRECT_WINDOW_MAX_ROWS:
-        w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-        return df.withColumn(rank_col, (F.row_number().over(w) - 1).cast("long"))
-    bucketed = _bucketize(df, order_cols[0], group_cols, n_buckets)
-    keys = group_cols + ["_b"]
-    offsets = _bucket_offsets(bucketed, group_cols, {"_c": F.count(F.lit(1))})
-    within = Window.partitionBy(*keys).orderBy(*order_cols)
-    ranked = bucketed.join(offsets, keys, "inner")
-    return ranked.withColumn(rank_col, (F.col("_off__c") + F.row_number().over(within) - 1).cast("long")) \
-        .drop("_b", "_off__c")
+    parts = _ordered_parts(materialize(df), group_cols, order_cols, n_parts)
+    within = Window.partitionBy(*group_cols, "_part").orderBy(*order_cols)
+    return _with_totals_before(parts, group_cols, {"_c": F.count(F.lit(1))}) \
+        .withColumn(rank_col, (F.col("_off__c") + F.row_number().over(within) - 1).cast("long")).drop("_part", "_off__c")
 
 
 def prefix_sums(df: DataFrame, order_col: str, weights: list[str], group_cols: list[str] | None = None,
                 inclusive: bool = False, descending: bool = False, prefix: str = "cum_",
-                n_buckets: int = DEFAULT_BUCKETS, materialized: bool = False) -> DataFrame:
+                n_parts: int | None = None, materialized: bool = False) -> DataFrame:
     """Add ``cum_<w>`` per weight: its sum over the rows before each row (and the row itself when
     ``inclusive``) in ``order_col`` order within the group.
 
-    Rows must be distinct in ``(group, order_col)``. When the largest group is checked to hold at
-    most ``DIRECT_WINDOW_MAX_ROWS`` rows, one window per group does it; otherwise ordered buckets
-    split every group, so a group of any size is summed by many tasks and only the per-bucket
-    totals meet in a small window. The input is written once first (skip it with
+    Rows must be distinct in ``(group, order_col)``. The input is written once first (skip it with
     ``materialized=True`` when the caller already did).
     """
     group_cols = list(group_cols or [])
-    lead = "_key"
-    if not materialized:
-        df = materialize(df)
-    keyed = df.withColumn(lead, -F.col(order_col) if descending else F.col(order_col))
-    if group_cols and largest_group(df, group_cols) <= DIRECT_WINDOW_MAX_ROWS:
-        frame = Window.partitionBy(*group_cols).orderBy(lead).rowsBetween(Window.unboundedPreceding,
-                                                                          0 if inclusive else -1)
-        for w in weights:
-            keyed = keyed.withColumn(f"{prefix}{w}", F.coalesce(F.sum(w).over(frame), F.lit(0)))
-        return keyed.drop(lead)
-    bucketed = _bucketize(keyed, lead, group_cols, n_buckets)
-    keys = group_cols + ["_b"]
-    offsets = _bucket_offsets(bucketed, group_cols, {w: F.sum(w) for w in weights})
-    frame = Window.partitionBy(*keys).orderBy(lead).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    joined = bucketed.join(offsets, keys, "inner")
+    keyed = (df if materialized else materialize(df)) \
+        .withColumn("_key", -F.col(order_col) if descending else F.col(order_col))
+    parts = _ordered_parts(keyed, group_cols, ["_key"], n_parts)
+    frame = Window.partitionBy(*group_cols, "_part").orderBy("_key") \
+        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    summed = _with_totals_before(parts, group_cols, {w: F.sum(w) for w in weights})
     for w in weights:
-        joined = joined.withColumn(f"{prefix}{w}", F.col(f"_off_{w}") + F.coalesce(F.sum(w).over(frame), F.lit(0)))
-    return joined.drop("_b", lead, *[f"_off_{w}" for w in weights])
+        summed = summed.withColumn(f"{prefix}{w}", F.col(f"_off_{w}") + F.coalesce(F.sum(w).over(frame), F.lit(0)))
+    return summed.drop("_part", "_key", *[f"_off_{w}" for w in weights])
 
 
 def hash_key(seed: int, id_col: str) -> Column:

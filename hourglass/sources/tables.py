@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 SCHEMAS: dict[str, str] = {
     "chartevents": (
@@ -57,23 +58,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
-                   null_value: str = "") -> DataFrame:
-    """Read a header CSV export of a table under its declared schema (column names match case-insensitively).
+def read_csv_table(spark: SparkSession, path: str, name: str, timestamp_format: str | None = None,
+                   null_value: str = "", multi_line: bool = False) -> DataFrame:
+    """Read a header CSV export of a table under its declared schema.
 
-    Malformed fields become null instead of failing the load; numeric text that should stay text
-    (``valuenum`` of chartevents, every code column) is declared as string and kept exactly, edge
-    white space included. An empty field is null unless another ``null_value`` marker is given.
+    Columns are found by their header name, whatever its case and place; others are ignored and
+    missing ones are null. Malformed fields become null instead of failing the load; numeric text
+    that should stay text (``valuenum`` of chartevents, every code column) is declared as string and
+    kept exactly, edge white space included. An empty field is null unless another ``null_value``
+    marker is given. Files are read in parts by many tasks; set ``multi_line`` for exports with line
+    breaks inside fields, whose files one task each must read.
     """
-    return (spark.read.schema(SCHEMAS[name])
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("timestampNTZFormat", timestamp_format)
-            .option("multiLine", True)
-            .option("escape", '"')
+    text = (spark.read.option("header", True).option("inferSchema", False)
+            .option("multiLine", multi_line).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", null_value)
-            .csv(path))
+            .option("nullValue", null_value).csv(path))
+    found = {c.strip().lower(): c for c in text.columns}
+
+    def typed(field: StructField) -> Column:
+        if field.name.lower() not in found:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        column = text[f"`{found[field.name.lower()]}`"]
+        if timestamp_format and field.dataType.typeName().startswith("timestamp"):
+            column = F.try_to_timestamp(column, F.lit(timestamp_format))
+        return column.try_cast(field.dataType).alias(field.name)
+
+    return text.select(*[typed(f) for f in StructType.fromDDL(SCHEMAS[name])])
 
 
 def scan_splits(spark: SparkSession, split_dirs: dict[str, str], name: str, fmt: str = "parquet") -> DataFrame:

@@ -2,29 +2,33 @@
 
 Layout below ``root``:
 
-* ``versions/v=<k>``: the whole table after the k-th merge (keys plus summed measures);
-* ``ledger``: the ``row_id`` of every merged row with the version that took it, partitioned by
+* ``cells/<attempt>``: the cells that one merge wrote, partitioned by ``bucket``, a hash of the key;
+* ``ledger``: the ``row_id`` of every merged row with the attempt that took it, partitioned by
   the year the row was recorded. Re-delivered copies of a row are identical, so they share that
-  year, and a new batch is only compared with the ledger partitions of its own years (a live
-  stream touches one or two);
-* ``commits``: one row per applied batch id with the version it produced.
-
-A merge adds the new rows' sums to the cells they touch and inserts new cells (a union followed
-by a grouped sum, which combines map-side, so hot keys never gather in one task), writes the next
-version, then records the ledger and the commit. A batch id already committed is skipped, and
-ledger rows of an uncommitted version are ignored, so rerunning a batch after a stop neither
-loses nor double-counts rows.
+  year, and a new batch is only compared with the ledger partitions of its own years;
+* ``commits``: one row per applied batch id, with the version, the attempt and its buckets.
+
+A merge rewrites only the buckets that its rows touch, records the ledger, then the commit. The
+current cells of a bucket are those of the last commit that names it. Every merge is an attempt with
+an id of its own, and only what committed attempts wrote counts. So a merge that stops half-way leaves
+nothing behind that another one, with the same or with other batches, could take for its own.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.session import path_exists
 
 NO_DAY = "none"
-LEDGER_SCHEMA = "row_id bigint, version int, store_year string"
+COMMIT_SCHEMA = "version int, batch string, attempt string, buckets array<int>"
+LEDGER_SCHEMA = "row_id bigint, attempt string, store_year string"
+BUCKETS = 16
+# Files per recording year that a merge adds to the ledger at most.
+LEDGER_FILES = 16
 
 
 def store_day(storetime) -> F.Column:
@@ -38,41 +42,51 @@ def store_year(day) -> F.Column:
 
 
 class KeyedSumStore:
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], measures: list[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], measures: list[str], buckets: int = BUCKETS):
+        """``buckets`` must stay the same for the life of a store; take about 128 MB of cells for each."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.measures = list(measures)
+        self.buckets = buckets
 
     # ---- state -------------------------------------------------------------------------------
-    def _commits_path(self) -> str:
-        return f"{self.root}/commits"
-
-    def _ledger_path(self) -> str:
-        return f"{self.root}/ledger"
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/versions/v={version:08d}"
-
-    def commits(self) -> DataFrame | None:
-        path = self._commits_path()
-        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
-
-    def state(self) -> tuple[int, set[str]]:
-        """The last committed version and the ids of the batches it holds."""
-        commits = self.commits()
-        if commits is None:
-            return 0, set()
-        rows = commits.collect()
-        return max((r["version"] for r in rows), default=0), {r["batch"] for r in rows}
+    def commits(self) -> DataFrame:
+        path = f"{self.root}/commits"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
+
+    def version(self) -> int:
+        """The last committed version; 0 before the first merge."""
+        return self.commits().agg(F.max("version")).first()[0] or 0
+
+    def applied(self, batches: list[str]) -> set[str]:
+        """Those of the given batches that are already merged."""
+        return {r[0] for r in self.commits().where(F.col("batch").isin(batches)).select("batch").distinct().collect()}
+
+    def _cells(self, touched: list[int] | None = None) -> DataFrame | None:
+        """Current cells of the given buckets (default all); at most one attempt per bucket is read."""
+        latest = self.commits().select("version", "attempt", F.explode("buckets").alias("bucket")) \
+            .groupBy("bucket").agg(F.max_by("attempt", "version").alias("attempt"))
+        by_attempt: dict[str, list[int]] = {}
+        for r in latest.collect():
+            if touched is None or r.bucket in touched:
+                by_attempt.setdefault(r.attempt, []).append(r.bucket)
+        cells = None
+        for attempt, buckets in by_attempt.items():
+            part = self.spark.read.parquet(f"{self.root}/cells/{attempt}").where(F.col("bucket").isin(buckets))
+            part = part.select(*self.keys, *self.measures)
+            cells = part if cells is None else cells.unionByName(part)
+        return cells
 
     def table(self) -> DataFrame:
         """The table as of the last committed version (empty before the first merge)."""
-        version, _ = self.state()
-        if version == 0:
+        cells = self._cells()
+        if cells is None:
             schema = ", ".join([f"`{k}` string" for k in self.keys] + [f"`{m}` double" for m in self.measures])
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self._version_path(version))
+        return cells
 
     # ---- merge -------------------------------------------------------------------------------
     def merge(self, rows: DataFrame, batches: list[str], years: list[str] | None = None) -> int:
@@ -80,35 +94,48 @@ class KeyedSumStore:
 
         ``years`` may name the recording years the rows can hold (else they are looked up).
         Returns the committed version after the merge; batches already applied change nothing.
-        The new rows are persisted for the two writes of the merge and released afterwards.
+        The new rows are persisted for the writes of the merge and released afterwards.
         """
-        version, applied = self.state()
+        applied = self.applied(batches)
         pending = [b for b in batches if b not in applied]
         if not pending:
-            return version
-        new_version = version + 1
+            return self.version()
+        attempt = uuid.uuid4().hex
         fresh = (rows.select("row_id", store_year(F.col("store_day")).alias("store_year"), *self.keys, *self.measures)
                  .distinct())
-        if path_exists(self.spark, self._ledger_path()):
+        if path_exists(self.spark, f"{self.root}/ledger"):
             if years is None:
                 years = [r[0] for r in fresh.select("store_year").distinct().collect()]
-            seen = (self.spark.read.schema(LEDGER_SCHEMA).parquet(self._ledger_path())
-                    .where(F.col("store_year").isin(years) & (F.col("version") <= F.lit(version)))
-                    .select("row_id", "store_year"))
+            seen = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/ledger") \
+                .where(F.col("store_year").isin(years)) \
+                .join(self.commits().select("attempt").distinct(), "attempt", "left_semi")
             fresh = fresh.join(seen, ["row_id", "store_year"], "left_anti")
+        bucket = F.pmod(F.hash(*self.keys), F.lit(self.buckets))
         fresh = fresh.persist()
-        increment = fresh.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
-        if version > 0:
-            current = self.spark.read.parquet(self._version_path(version))
-            merged = (current.select(*self.keys, *self.measures).unionByName(increment)
-                      .groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures]))
-        else:
-            merged = increment
-        merged.write.mode("overwrite").parquet(self._version_path(new_version))
-        (fresh.select("row_id", "store_year", F.lit(new_version).alias("version"))
-         .repartition("store_year")
-         .write.mode("append").partitionBy("store_year").parquet(self._ledger_path()))
-        (self.spark.createDataFrame([(new_version, b) for b in pending], "version int, batch string")
-         .coalesce(1).write.mode("append").parquet(self._commits_path()))
+        touched = sorted(r[0] for r in fresh.select(bucket.alias("bucket")).distinct().collect())
+        if touched:
+            self._write_cells(fresh, touched, bucket, attempt)
+            self._write_ledger(fresh, attempt)
+        version = self._commit(pending, attempt, touched)
         fresh.unpersist()
-        return new_version
+        return version
+
+    def _write_cells(self, fresh: DataFrame, touched: list[int], bucket: F.Column, attempt: str) -> None:
+        """Write the touched buckets anew: their current cells and the new rows, summed by key."""
+        added = fresh.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+        current = self._cells(touched)
+        if current is not None:
+            added = current.unionByName(added).groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+        added.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket") \
+            .parquet(f"{self.root}/cells/{attempt}")
+
+    def _write_ledger(self, fresh: DataFrame, attempt: str) -> None:
+        (fresh.select("row_id", F.lit(attempt).alias("attempt"), "store_year")
+         .repartition("store_year", F.pmod(F.hash("row_id"), F.lit(LEDGER_FILES)))
+         .write.mode("append").partitionBy("store_year").parquet(f"{self.root}/ledger"))
+
+    def _commit(self, batches: list[str], attempt: str, touched: list[int]) -> int:
+        version = self.version() + 1
+        (self.spark.createDataFrame([(version, b, attempt, touched) for b in batches], COMMIT_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/commits"))
+        return version

@@ -187,7 +187,7 @@ def test_batches_cover_every_id_once(spark):
 
 def test_global_rank_is_exact_across_buckets(spark):
     df = spark.range(0, 3000).select(((F.col("id") * 37) % 1000).alias("k"), F.col("id"))
-    ranked = ranking.global_rank(df, ["k", "id"], n_buckets=16).orderBy("rank").collect()
+    ranked = ranking.global_rank(df, ["k", "id"], n_parts=16).orderBy("rank").collect()
     assert [r["rank"] for r in ranked] == list(range(3000))
     keys = [(r.k, r.id) for r in ranked]
     assert keys == sorted(keys)
@@ -235,15 +235,20 @@ def test_edges_below_counts_smaller_edges(spark, n_buckets):
     assert got == [0, 0, 2, 2, 3, 4, 5, 6, 7]
 
 
-def test_bucketed_and_direct_paths_agree(spark, monkeypatch):
-    df = spark.range(0, 2000).select((F.col("id") % 3).alias("g"), ((F.col("id") * 7919) % 2000).alias("k"),
-                                     F.lit(1).alias("w"))
-    direct = sorted(map(tuple, ranking.prefix_sums(df, "k", ["w"], ["g"], inclusive=True).collect()))
-    ranks_direct = sorted(map(tuple, ranking.global_rank(df, ["k"], ["g"]).collect()))
-    monkeypatch.setattr(ranking, "DIRECT_WINDOW_MAX_ROWS", 10)
-    bucketed = sorted(map(tuple, ranking.prefix_sums(df, "k", ["w"], ["g"], inclusive=True, n_buckets=16).collect()))
-    ranks_bucketed = sorted(map(tuple, ranking.global_rank(df, ["k"], ["g"], n_buckets=16).collect()))
-    assert direct == bucketed and ranks_direct == ranks_bucketed
+@pytest.mark.parametrize("n_parts", [1, 50])
+def test_running_sums_and_ranks_keep_null_groups_at_any_partitioning(spark, n_parts):
+    groups = [None, 0, 1, 1, 1, 1]  # one group holds most rows
+    rows = [(groups[i % 6], (i * 7919) % 2000, i % 5) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g int, k long, w long")
+    sums = {(r.g, r.k): r.cum_w for r in ranking.prefix_sums(df, "k", ["w"], ["g"], inclusive=True, n_parts=n_parts).collect()}
+    ranks = {(r.g, r.k): r["rank"] for r in ranking.global_rank(df, ["k"], ["g"], n_parts=n_parts).collect()}
+    want_sums, want_ranks = {}, {}
+    for g in (None, 0, 1):
+        total = 0
+        for i, (_, k, w) in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: r[1])):
+            total += w
+            want_sums[g, k], want_ranks[g, k] = total, i
+    assert sums == want_sums and ranks == want_ranks
 
 
 def test_floor_binning_counts_whole_hours(spark):

@@ -9,7 +9,7 @@ def test_csv_round_trip_keeps_types_and_text_codes(spark, sf001, scratch_dir):
     ce = read_table(spark, sf001, "chartevents")
     original = ce.collect()
     write_csv(ce, scratch_dir + "/ce", null_value="\\N")
-    back = read_csv_table(spark, scratch_dir + "/ce", "chartevents", null_value="\\N")
+    back = read_csv_table(spark, scratch_dir + "/ce", "chartevents", null_value="\\N", multi_line=True)
     assert back.schema == ce.schema
     assert rows_of([tuple(r) for r in back.collect()], 6) == rows_of([tuple(r) for r in original], 6)
 
@@ -23,3 +23,13 @@ def test_scan_splits_tags_each_folder(spark, sf001, scratch_dir):
     got = {r.split: r["count"] for r in frames.groupBy("split").count().collect()}
     want = {r.split: r["count"] for r in mort.where("split in ('train', 'test')").groupBy("split").count().collect()}
     assert got == want
+
+
+def test_csv_columns_are_found_by_header_name(spark, scratch_dir):
+    # A made-up export with upper-case headers in another order, an extra column and a malformed field.
+    path = f"{scratch_dir}/ICUSTAYS.csv"
+    with open(path, "w") as out:
+        out.write("ROW_ID,HADM_ID,INTIME,LOS,ICUSTAY_ID,SUBJECT_ID\n9,20,2130-03-12 02:30:00,1.5,7,3\n10,21,bad,x,8,4\n")
+    stays = read_csv_table(spark, path, "icustays").orderBy("icustay_id").collect()
+    assert [(r.icustay_id, r.subject_id, r.hadm_id, r.los, str(r.intime), r.outtime) for r in stays] == \
+        [(7, 3, 20, 1.5, "2130-03-12 02:30:00", None), (8, 4, 21, None, "None", None)]
