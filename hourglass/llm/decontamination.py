@@ -81,7 +81,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         .agg(F.collect_list(F.struct("length", "ats", "needed")).alias("hits"))
     hits = scratch.save(hits, "hits").withColumnsRenamed({"doc_id": "_id", "mark": "_mark"})
 
-    found = texts.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark"))) \
+    # Always a shuffle join, so that the plan is the same for few and for many hits.
+    found = texts.join(hits.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark"))) \
         .select("doc_id", shingles(F.col("text"), width).alias("hashes"), "hits")
     found = found.select("doc_id", "hashes", F.explode("hits").alias("hit")).select("doc_id", "hashes", "hit.*")
     # A window that starts at a shared shingle holds enough of them when the needed-th from there is inside.
