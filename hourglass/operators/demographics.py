@@ -78,9 +78,11 @@ def fit_category_dictionary(categorical: DataFrame, columns=CATEGORY_COLUMNS) ->
     return distinct.select("value", (F.row_number().over(Window.orderBy("value")) - 1).cast("int").alias("id"))
 
 
-def encode_categories(categorical: DataFrame, dictionary: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
+def encode_categories(categorical: DataFrame, dictionary: DataFrame, columns=CATEGORY_COLUMNS,
+                      unknown: int | None = None) -> DataFrame:
     """Replace each categorical column by its dictionary id; ``features`` holds the ids as floats.
 
+    Values that the dictionary lacks get the id ``unknown``.
     The dictionary is written once and joined per column, so it may hold any number of values.
     """
     dictionary = materialize(dictionary.select("value", "id"))
@@ -88,6 +90,9 @@ def encode_categories(categorical: DataFrame, dictionary: DataFrame, columns=CAT
     for c in columns:
         ids = dictionary.select(F.col("value").alias("_value"), F.col("id").alias(f"{c}_id"))
         out = out.join(ids, F.col(c) == F.col("_value"), "left").drop("_value")
+        if unknown is not None:
+            known = F.coalesce(F.col(f"{c}_id"), F.lit(unknown))
+            out = out.withColumn(f"{c}_id", F.when(F.col(c).isNotNull(), known))
     return out.withColumn("features", F.array(*[F.col(f"{c}_id") for c in columns]).cast("array<float>"))
 
 

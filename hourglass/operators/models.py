@@ -16,10 +16,14 @@ broadcast once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hourglass.operators.common import collect_bounded
 
 HIDDEN1, HIDDEN2, STATE, HEAD = 75, 10, 4, 8
 
@@ -67,54 +71,73 @@ def gru_forward(x: np.ndarray, lengths: np.ndarray, w: dict[str, np.ndarray]) ->
     return head @ w["fc4_w"].T + w["fc4_b"]
 
 
-def _to_batch(seqs: pd.Series, n_features: int) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.array([len(s) for s in seqs], dtype=np.int64)
-    t_max = int(lengths.max()) if len(lengths) else 0
-    x = np.zeros((len(seqs), t_max, n_features))
-    for i, s in enumerate(seqs):
-        if len(s):
-            x[i, :len(s)] = np.stack(s)
+def sequence_batch(seqs: pa.ListArray, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequences as one zero-padded array ``(B, T, F)`` and their true lengths; a null sequence has length 0."""
+    lengths = seqs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    x = np.zeros((len(seqs), int(lengths.max(initial=0)), n_features))
+    cells = seqs.flatten().flatten().to_numpy(zero_copy_only=False)
+    x[np.arange(x.shape[1]) < lengths[:, None]] = cells.reshape(-1, n_features)
     return x, lengths
 
 
 def score_gru(dataset: DataFrame, weights: dict[str, np.ndarray], id_col: str = "hadm_id",
               seq_col: str = "seq", extra_cols: tuple[str, ...] = ("label",)) -> DataFrame:
     """Two logits per sequence; each sequence runs over its own length. Adds ``logit_alive, logit_dead``."""
-    spark = dataset.sparkSession
     n_features = weights["fc1_w"].shape[1]
-    shared = spark.sparkContext.broadcast({k: np.asarray(v, dtype=np.float64) for k, v in weights.items()})
-    keep = [c for c in extra_cols if c in dataset.columns]
-    schema = ", ".join([f"{id_col} bigint"] + [f"{c} int" for c in keep] + ["logit_alive double", "logit_dead double"])
-
-    def score(batches):
-        w = shared.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x, lengths = _to_batch(pdf[seq_col], n_features)
-            logits = gru_forward(x, lengths, w)
-            out = pdf[[id_col] + keep].copy()
-            out["logit_alive"] = logits[:, 0]
-            out["logit_dead"] = logits[:, 1]
-            yield out
-
-    return dataset.select(id_col, *keep, seq_col).mapInPandas(score, schema)
-
-
-def save_weights(spark: SparkSession, weights: dict[str, np.ndarray], path: str) -> None:
-    """Store weights as a small Parquet table ``(name, shape, values)``."""
-    rows = [(k, [int(d) for d in np.shape(v)], [float(x) for x in np.ravel(v)]) for k, v in weights.items()]
-    spark.createDataFrame(rows, "name string, shape array<int>, values array<double>").coalesce(1) \
+    shared = dataset.sparkSession.sparkContext.broadcast(weights)
+    rows = dataset.select(id_col, *[c for c in extra_cols if c in dataset.columns], seq_col)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            logits = gru_forward(*sequence_batch(batch.column(seq_col), n_features), shared.value)
+            kept = batch.select(batch.schema.names[:-1])
+            yield pa.RecordBatch.from_arrays([*kept.columns, *map(pa.array, logits.T.copy())],
+                                             [*kept.schema.names, "logit_alive", "logit_dead"])
+
+    schema = StructType(rows.schema.fields[:-1]).add("logit_alive", "double").add("logit_dead", "double")
+    return rows.mapInArrow(score, schema)
+
+
+def weight_blocks(weights: dict[str, np.ndarray]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Views of each stored layer's matrix and bias within ``weights``."""
+    blocks = {layer: (weights[f"{name}_w"], weights[f"{name}_b"])
+              for layer, name in (("in1", "fc1"), ("in2", "fc2"), ("out1", "fc3"), ("out2", "fc4"))}
+    for k, gate in enumerate("rzn"):
+        part = slice(k * STATE, (k + 1) * STATE)
+        blocks[f"{gate}_in"] = weights["gru_w_ih"][part], weights["gru_b_ih"][part]
+        blocks[f"{gate}_state"] = weights["gru_w_hh"][part], weights["gru_b_hh"][part]
+    return blocks
+
+
+def save_weights(spark: SparkSession, weights: dict[str, np.ndarray], features: list[str], path: str) -> None:
+    """Store weights as a Parquet table ``(layer, unit, source, weight)``.
+
+    ``source`` is where a connection comes from: a feature's name in the first layer, else the number
+    of a unit, or ``bias``. Weights are thus found again when the features change their places.
+    """
+    rows = []
+    for layer, (matrix, bias) in weight_blocks(weights).items():
+        names = features if layer == "in1" else [str(i) for i in range(matrix.shape[1])]
+        rows += [(layer, unit, name, float(w)) for unit, line in enumerate(matrix) for name, w in zip(names, line)]
+        rows += [(layer, unit, "bias", float(w)) for unit, w in enumerate(bias)]
+    spark.createDataFrame(rows, "layer string, unit int, source string, weight double").coalesce(1) \
         .write.mode("overwrite").parquet(path)
 
 
-def load_weights(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
-    """Reload weights stored by :func:`save_weights`."""
-    return {r["name"]: np.array(r["values"], dtype=np.float64).reshape(r["shape"])
-            for r in spark.read.parquet(path).collect()}
-
-
-def sequence_vector(seq_col: str = "seq"):
-    """The whole ``T x F`` sequence flattened into one MLlib dense vector column."""
-    from pyspark.ml.functions import array_to_vector
-    return array_to_vector(F.flatten(F.col(seq_col)).cast("array<double>"))
+def load_weights(spark: SparkSession, path: str, features: list[str]) -> dict[str, np.ndarray]:
+    """Weights stored by :func:`save_weights`, for steps that hold ``features`` in this order.
+
+    A weight that is not stored is 0; those of features that the steps lack are left out.
+    """
+    weights = {name: np.zeros([len(features) if size is None else size for size in shape])
+               for name, shape in WEIGHT_SHAPES.items()}
+    blocks, place = weight_blocks(weights), {name: i for i, name in enumerate(features)}
+    for row in collect_bounded(spark.read.parquet(path).select("layer", "unit", "source", "weight"), what="weight table"):
+        matrix, bias = blocks[row.layer]
+        if row.source == "bias":
+            bias[row.unit] = row.weight
+        elif row.layer != "in1":
+            matrix[row.unit, int(row.source)] = row.weight
+        elif row.source in place:
+            matrix[row.unit, place[row.source]] = row.weight
+    return weights

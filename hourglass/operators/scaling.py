@@ -21,15 +21,18 @@ def _name(p: float) -> str:
     return f"q{round(p * 100):02d}"
 
 
-def fit_quantiles(values: DataFrame, group: str = "concept", value: str = "value", probs=DEFAULT_PROBS) -> DataFrame:
+def fit_quantiles(values: DataFrame, group: str = "concept", value: str = "value", probs=DEFAULT_PROBS,
+                  weight: str | None = None) -> DataFrame:
     """Exact lower percentiles per group: for each p, the smallest value with at least ``p x n`` values at or below it.
 
     Values are first counted per ``(group, value)``, which combines map-side, so a hot group
     shrinks to its distinct values before the shuffle; a running sum over the sorted distinct
     values of each group then finds the first value reaching each rank. Ranks are compared in
-    exact rational arithmetic. Output: ``group, n, q05, q95`` (one column per probability).
+    exact rational arithmetic. A row counts once, or as often as its ``weight`` column says.
+    Output: ``group, n, q05, q95`` (one column per probability).
     """
-    counts = materialize(values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")))
+    times = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = materialize(values.groupBy(group, value).agg(times.alias("_c")))
     totals = counts.groupBy(group).agg(F.sum("_c").alias("_n"))
     ranked = (prefix_sums(counts, value, ["_c"], [group], inclusive=True, prefix="_cum", materialized=True)
               .withColumnRenamed("_cum_c", "_cum").join(totals, group, "inner"))
@@ -59,19 +62,22 @@ def fit_max(values: DataFrame, group: str = "concept", value: str = "value") ->
 
 def apply_quantile_scaling(values: DataFrame, state: DataFrame, group: str = "concept", value: str = "value",
                            out: str = "scaled") -> DataFrame:
-    """``(v - q05) / (q95 - q05)``, unclipped; the value itself when the two percentiles are equal."""
+    """``(v - q05) / (q95 - q05)``, unclipped; the value itself when the two percentiles are equal.
+
+    Values of groups without state get null.
+    """
     st = state.select(group, "q05", "q95")
     scaled = (F.when(F.col("q95") == F.col("q05"), F.col(value))
               .otherwise((F.col(value) - F.col("q05")) / (F.col("q95") - F.col("q05"))))
-    return values.join(st, group, "inner").withColumn(out, scaled).drop("q05", "q95")
+    return values.join(st, group, "left").withColumn(out, scaled).drop("q05", "q95")
 
 
 def apply_max_scaling(values: DataFrame, state: DataFrame, group: str = "concept", value: str = "value",
                       out: str = "scaled") -> DataFrame:
-    """``v / max`` with the signed maximum; 0.0 when the maximum is 0."""
+    """``v / max`` with the signed maximum; 0.0 when the maximum is 0, null for groups without state."""
     st = state.select(group, "max_value")
     scaled = F.when(F.col("max_value") == 0, F.lit(0.0)).otherwise(F.col(value) / F.col("max_value"))
-    return values.join(st, group, "inner").withColumn(out, scaled).drop("max_value")
+    return values.join(st, group, "left").withColumn(out, scaled).drop("max_value")
 
 
 def scale_values(values: DataFrame, method: str = "quantile", exact: bool = True, state: DataFrame | None = None) -> DataFrame:

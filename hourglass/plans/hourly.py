@@ -19,21 +19,36 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourglass.functions import hours_since
 from hourglass.operators import cleaning, grid, scaling
 from hourglass.operators.cohort import (
     OBSERVATION_EXTRACT_COLUMNS, hour_offsets, icu_cohort as _icu_cohort, listed_observations as _listed,
     observation_extract as _extract,
 )
-from hourglass.session import checkpoint_root
+from hourglass.operators.ranking import materialize
+from hourglass.session import checkpoint_root, run_folder
+from hourglass.sources.sinks import read_tensor_dataset, write_tensor_dataset
 from hourglass.sources.tables import Tables
 
 
 class HourlyJob:
-    """The stages of the hourly job over one set of tables, with its parameters."""
+    """The stages of the hourly job over one set of tables, with its parameters.
+
+    ``values`` replaces the plausible chart values by others with ``hadm_id, concept, hour, value``.
+    ``scaler`` and ``features`` (names with grid means) are used as given instead of fitted.
+    """
 
     def __init__(self, tables: Tables, preset: str = cleaning.INTENDED, scaling_method: str = "quantile",
                  exact: bool = True, hours: int = grid.GRID_HOURS, min_stay_days: float = 1.0,
-                 materialize: bool = True, hour_binning: str = "round"):
+                 materialize: bool = True, hour_binning: str = "round",
+                 values: DataFrame | None = None, scaler: DataFrame | None = None,
+                 features: list[tuple[str, float]] | None = None):
+        if values is not None:
+            self.plausible = values
+        if scaler is not None:
+            self.scaler_state = scaler
+        if features is not None:
+            self.features = features
         self.t = tables
         self.preset = preset
         self.scaling_method = scaling_method
@@ -222,6 +237,36 @@ def hourly_temporal_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job(spark, data_dir).dataset
 
 
+def laboratory_values(tables: Tables, min_stay_days: float = 1.0, hours: int = grid.GRID_HOURS,
+                      preset: str = cleaning.INTENDED) -> DataFrame:
+    """Plausible laboratory results of cohort admissions in the units of their concepts: ``hadm_id, concept, hour, value``."""
+    t = tables
+    cohort = _icu_cohort(t.icustays, min_stay_days).select("hadm_id")
+    anchors = t.admissions.select("hadm_id", "admittime").join(cohort, "hadm_id", "left_semi")
+    results = t.labevents.select("hadm_id", "itemid", "charttime", "valuenum")
+    concepts = t.lab_concepts.select("itemid", "concept", "factor").distinct()
+    rows = results.join(concepts, "itemid").join(anchors, "hadm_id").select(
+        "hadm_id", "itemid", "concept", hours_since("admittime", "charttime").alias("hour"),
+        (F.col("valuenum") * F.col("factor")).alias("value"))
+    finite = ~F.isnan("value") & (F.abs("value") < float("inf"))
+    return rows.where(F.col("hour").between(0, hours) & finite & cleaning.plausible_condition(t.value_limits, preset)) \
+        .select("hadm_id", "concept", "hour", "value")
+
+
+def hourly_lab_job(tables: Tables) -> HourlyJob:
+    """The hourly job over chart values and laboratory results, pooled by concept before anything is fitted."""
+    charted = HourlyJob(tables).plausible.select("hadm_id", "concept", "hour", "value")
+    return HourlyJob(tables, values=materialize(charted.unionByName(laboratory_values(tables))))
+
+
+def hourly_lab_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled tensor per cohort admission from bedside observations and laboratory results together."""
+    path = run_folder(spark, "hourly_lab_features")
+    job = hourly_lab_job(Tables(spark, data_dir))
+    write_tensor_dataset(job.dataset, job.feature_order(), path)
+    return read_tensor_dataset(spark, path)[0]
+
+
 def hourly_temporal_dataset_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled tensor built with max scaling."""
     return _job(spark, data_dir, scaling_method="max").dataset

@@ -70,16 +70,23 @@ def mortality_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class TemporalStaticJob:
-    """The hourly tensor with history flags and demographic ids appended to every step."""
+    """The hourly tensor with history flags and demographic ids appended to every step.
 
-    def __init__(self, tables: Tables, hourly: HourlyJob | None = None, codes=history.HISTORY_CODES):
+    ``demographics`` (``hadm_id, features``) is used as given instead of fitted.
+    """
+
+    def __init__(self, tables: Tables, hourly: HourlyJob | None = None, codes=history.HISTORY_CODES,
+                 demographics: DataFrame | None = None):
+        self.demographics = demographics
         self.t = tables
         self.hourly = hourly or HourlyJob(tables)
         self.codes = list(codes)
 
     def dataset(self) -> DataFrame:
         t = self.t
-        static, _ = demo.static_demographic_features(t.admissions, t.patients)
+        static = self.demographics
+        if static is None:
+            static, _ = demo.static_demographic_features(t.admissions, t.patients)
         flags = history.history_flags(t.admissions, t.diagnoses_icd, self.codes)
         zeros = F.array_repeat(F.lit(0.0), len(self.codes))
         joined = (self.hourly.dataset.join(static.select("hadm_id", "features"), "hadm_id", "inner")
@@ -88,10 +95,13 @@ class TemporalStaticJob:
         seq = F.transform("seq", lambda step: F.concat(step, extra))
         return joined.select("hadm_id", "label", seq.alias("seq"))
 
+    def feature_names(self) -> list[tuple[str, str]]:
+        """Kind and name of the features of every step, in their order."""
+        return [*(("temporal", name) for name, _ in self.hourly.features), *(("history", c) for c in self.codes),
+                *(("demographic", c) for c in demo.CATEGORY_COLUMNS)]
+
     def feature_order(self) -> DataFrame:
-        rows = [(i, "temporal", name) for i, (name, _) in enumerate(self.hourly.features)]
-        rows += [(len(rows) + i, "history", c) for i, c in enumerate(self.codes)]
-        rows += [(len(rows) + i, "demographic", c) for i, c in enumerate(demo.CATEGORY_COLUMNS)]
+        rows = [(i, kind, name) for i, (kind, name) in enumerate(self.feature_names())]
         return self.t.spark.createDataFrame(rows, "position int, kind string, name string")
 
 

@@ -6,6 +6,7 @@ columns (item ids, diagnosis and DRG codes) stay text with their leading zeros.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +47,8 @@ SCHEMAS: dict[str, str] = {
         "rule_id int, preset string, concept string, itemid string, lo double, "
         "lo_inclusive boolean, hi double, hi_inclusive boolean"
     ),
+    "lab_concepts": "itemid string, concept string, unit string, factor double, label string",
+    "gru_weights": "weight_id bigint, layer string, unit int, source string, weight double",
 }
 
 
@@ -109,6 +112,12 @@ class Tables:
         self.data_dir = data_dir
         self.overrides = dict(overrides or {})
 
+    def of_admissions(self, admissions: DataFrame) -> Tables:
+        """The same tables with other admissions, so that jobs see only the stays and values of these."""
+        cut = copy(self)
+        cut.admissions = admissions
+        return cut
+
     def read(self, name: str) -> DataFrame:
         """Read one table; ``overrides`` may point a table at another Parquet path (a sample, say)."""
         if name in self.overrides:
@@ -158,3 +167,18 @@ class Tables:
     @cached_property
     def value_limits(self) -> DataFrame:
         return self.read("value_limits")
+
+    @cached_property
+    def lab_concepts(self) -> DataFrame:
+        return self.read("lab_concepts")
+
+
+class SplitTables(Tables):
+    """The tables of one folder per split taken together; each row's ``split`` is the name of its folder."""
+
+    def __init__(self, spark: SparkSession, split_dirs: dict[str, str]):
+        super().__init__(spark, "")
+        self.split_dirs = split_dirs
+
+    def read(self, name: str) -> DataFrame:
+        return scan_splits(self.spark, self.split_dirs, name)
