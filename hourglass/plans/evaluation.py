@@ -76,9 +76,8 @@ def batch_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.batch_weighted_accuracy(_preds(spark, data_dir), KEYS, "hadm_id", 100)
 
 
-def report_for_epoch(preds: DataFrame, epoch_col: DataFrame) -> DataFrame:
-    """All report metrics of the chosen epoch's predictions, one row per split."""
-    chosen = preds.join(epoch_col.select("epoch"), "epoch", "left_semi")
+def split_report(chosen: DataFrame) -> DataFrame:
+    """All report metrics of one model's predictions, one row per split."""
     keys = KEYS
     acc = m.accuracy(chosen, keys)
     loss = m.cross_entropy(chosen, keys).drop("n")
@@ -95,4 +94,4 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _preds(spark, data_dir)
     aucs = m.roc_auc_both(p.where(F.col("split") == "validation"), KEYS)
     best = m.select_best(aucs)
-    return report_for_epoch(p, best)
+    return split_report(p.join(best.select("epoch"), "epoch", "left_semi"))

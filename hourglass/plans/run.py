@@ -3,7 +3,8 @@
     python -m hourglass.plans.run hourly --data DIR --out DIR [--static] [--scaling max] [--approx] [--strict]
     python -m hourglass.plans.run visits --data DIR --out DIR
     python -m hourglass.plans.run extract|dedupe|quarantine|sample|dictionary --data DIR --out DIR
-    python -m hourglass.plans.run train --data DIR --out DIR [--seed N]
+    python -m hourglass.plans.run train --data DIR --out DIR
+    python -m hourglass.plans.run score --data DIR --out DIR [--weights PATH]
     python -m hourglass.plans.run merge --data DIR --out DIR [--through YYYY-MM-DD]
 
 Every writer replaces its target, so a rerun after a stop leaves one copy of each output.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from hourglass.operators import cleaning, demographics
 from hourglass.operators import visits as visit_ops
 from hourglass.operators.cohort import OBSERVATION_EXTRACT_COLUMNS
-from hourglass.plans import profiles, static, training
+from hourglass.plans import profiles, training
 from hourglass.plans.hourly import HourlyJob
 from hourglass.plans.static import TemporalStaticJob, assert_dataset_valid, dataset_checks
 from hourglass.plans.visits import VisitJob
@@ -77,18 +78,6 @@ def run_sample(spark: SparkSession, data_dir: str, out: str) -> None:
     profiles.write_development_sample(spark, data_dir, out)
 
 
-def run_train(spark: SparkSession, data_dir: str, out: str, seed: int = 0) -> None:
-    """Train on the temporal-static dataset, store the selected model, its round history and test scores."""
-    data = static.temporal_static_dataset(spark, data_dir).checkpoint(eager=True)
-    joined = training.holdout_parts(data, seed)
-    test = joined.where(F.col("part") == "test")
-    trained = training.train_rounds(joined.where(F.col("part") == "fit"), joined.where(F.col("part") == "validation"),
-                                    seed=seed)
-    model = training.save_and_reload(spark, trained, f"{out}/model")
-    write_table(trained.history, f"{out}/history")
-    write_table(training.predictions(model, training._features(test), trained.best_round, "test"), f"{out}/scores")
-
-
 def run_merge(spark: SparkSession, data_dir: str, out: str, through: str | None = None) -> None:
     store = incremental.hourly_means_store(spark, out)
     incremental.merge_daily_batches(spark, Tables(spark, data_dir), store, through_day=through)
@@ -97,14 +86,14 @@ def run_merge(spark: SparkSession, data_dir: str, out: str, through: str | None
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="hourglass")
     parser.add_argument("job", choices=["hourly", "visits", "extract", "dedupe", "quarantine", "dictionary", "sample",
-                                        "train", "merge"])
+                                        "train", "score", "merge"])
     parser.add_argument("--data", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--static", action="store_true")
     parser.add_argument("--scaling", default="quantile", choices=["quantile", "max"])
     parser.add_argument("--approx", action="store_true")
     parser.add_argument("--no-strict", action="store_true")
-    parser.add_argument("--seed", type=int, default=0)
+    parser.add_argument("--weights", help="stored weights of the recurrent network")
     parser.add_argument("--through")
     parser.add_argument("--master")
     a = parser.parse_args(argv)
@@ -112,7 +101,9 @@ def main(argv: list[str] | None = None) -> None:
     if a.job == "hourly":
         run_hourly(spark, a.data, a.out, a.static, a.scaling, not a.approx, not a.no_strict)
     elif a.job == "train":
-        run_train(spark, a.data, a.out, a.seed)
+        training.train_and_report(spark, a.data, a.out)
+    elif a.job == "score":
+        write_table(training.gru_scores(spark, a.data, a.weights), a.out)
     elif a.job == "merge":
         run_merge(spark, a.data, a.out, a.through)
     else:

@@ -40,31 +40,33 @@ def test_gru_scores_match_scalar_network(spark, scratch_dir):
         rows.append((i, i % 2, rng.normal(size=(length, 3)).tolist()))
     df = spark.createDataFrame(rows, "hadm_id long, label int, seq array<array<double>>")
     w = models.init_gru_weights(3, seed=7)
-    models.save_weights(spark, w, scratch_dir + "/w")
-    w2 = models.load_weights(spark, scratch_dir + "/w")
+    models.save_weights(spark, w, ["a", "b", "c"], scratch_dir + "/w")
+    w2 = models.load_weights(spark, scratch_dir + "/w", ["a", "b", "c"])
+    moved = models.load_weights(spark, scratch_dir + "/w", ["c", "new", "a"])
+    assert np.array_equal(moved["fc1_w"], np.stack([w["fc1_w"][:, 2], np.zeros(models.HIDDEN1), w["fc1_w"][:, 0]], 1))
     got = {r.hadm_id: (r.logit_alive, r.logit_dead) for r in models.score_gru(df, w2).collect()}
     for hid, _, seq in rows:
         expect = _scalar_logits(seq, {k: v.tolist() for k, v in w.items()})
         assert np.allclose(got[hid], expect, atol=1e-9)
 
 
-def test_training_learns_planted_signal_and_reloads(spark, scratch_dir):
+def test_training_finds_a_moderate_signal_and_reloads(spark, scratch_dir):
+    # Made-up sequences: one of thirty series is a little higher for those who died.
     rng = np.random.default_rng(0)
     rows = []
-    for i in range(240):
-        label = int(i % 3 == 0)
-        seq = rng.normal(size=(4, 3))
-        seq[:, 0] += 2.0 * label
-        rows.append((i, label, seq.astype(float).tolist()))
-    df = spark.createDataFrame(rows, "hadm_id long, label int, seq array<array<float>>")
-    train, test = df.where("hadm_id % 5 != 0"), df.where("hadm_id % 5 = 0")
-    trained = training.train_rounds(train, test, rounds=3, iters_per_round=15, hidden=4)
-    assert {r.split for r in trained.history.collect()} == {"train", "validation"}
-    reloaded = training.save_and_reload(spark, trained, scratch_dir + "/model")
-    feats = training._features(test)
-    a = training.predictions(trained.model, feats, 1, "test")
-    b = training.predictions(reloaded, feats, 1, "test")
-    assert sorted(r.score for r in a.collect()) == sorted(r.score for r in b.collect())
-    auc = metrics.roc_auc(a, ["split"]).first().auc
-    assert auc >= 0.9
-    assert a.where(F.col("score").between(0, 1)).count() == test.count()
+    for i in range(900):
+        label = int(i % 6 == 0)
+        seq = rng.normal(size=(1, 30)) + rng.normal(size=(4, 30)) / 2
+        seq[:, 3] += 0.9 * label
+        static = [float(rng.integers(2)), float(rng.integers(5))]
+        rows.append((i, label, [[*map(float, step), *static] for step in seq]))
+    df = training.summarise(spark.createDataFrame(rows, "hadm_id long, label int, seq array<array<float>>"), 1, 1)
+    test = df.where("hadm_id % 10 in (0, 1, 2, 3)")
+    trained = training.train_rounds(df.where("hadm_id % 10 > 5"), df.where("hadm_id % 10 in (4, 5)"))
+    assert {(r.epoch, r.split) for r in trained.history.collect()} == {(e, s) for e in range(1, 9) for s in ("train", "validation")}
+    before = training.predictions(trained.model, test, 1, "test")
+    after = training.predictions(training.save_and_reload(trained, scratch_dir + "/model"), test, 1, "test")
+    assert sorted(r.score for r in before.collect()) == sorted(r.score for r in after.collect())
+    assert after.where("label = 1").count() >= 50
+    assert metrics.roc_auc(after, ["split"]).first().auc >= 0.65
+    assert after.where(F.col("score").between(0, 1)).count() == test.count()
