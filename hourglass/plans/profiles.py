@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hourglass.functions import parse_decimal, seconds_between
 from hourglass.operators import cleaning
 from hourglass.operators.cohort import map_item_concepts
-from hourglass.operators.ranking import global_rank
+from hourglass.operators.ranking import global_rank, materialize
+from hourglass.operators.scaling import fit_quantiles
 from hourglass.plans.hourly import HourlyJob
 from hourglass.sources.sinks import write_table
 from hourglass.sources.tables import Tables
@@ -135,3 +136,30 @@ def write_development_sample(spark: SparkSession, data_dir: str, out_path: str,
     """Write the sample and return tables that read it in place of the full chartevents."""
     write_table(sample_first_rows(Tables(spark, data_dir).chartevents, n), out_path)
     return Tables(spark, data_dir, overrides={"chartevents": out_path})
+
+
+def item_agreement(values: DataFrame) -> DataFrame:
+    """How well each item's values agree with those of its concept's other items.
+
+    ``values`` has ``itemid, concept, hadm_id, value``. They are counted per item and distinct value
+    first; these counts, not the rows, are then repeated for every other item of the concept.
+    """
+    counts = materialize(values.groupBy("itemid", "concept", "value").agg(F.count(F.lit(1)).alias("times")))
+    items = values.groupBy("itemid", "concept").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("hadm_id").alias("n_admissions"))
+    own = fit_quantiles(counts, "itemid", probs=(0.5,), weight="times").select("itemid", F.col("q50").alias("median"))
+    against = counts.select("itemid", "concept").distinct().withColumnRenamed("itemid", "judged")
+    others = fit_quantiles(counts.join(against, "concept").where("itemid <> judged"), "judged", probs=(0.05, 0.5, 0.95), weight="times")
+    others = others.select(F.col("judged").alias("itemid"), F.col("q05").alias("other_p05"), F.col("q50").alias("other_median"),
+                           F.col("q95").alias("other_p95"))
+    outside = F.when((F.col("value") < F.col("other_p05")) | (F.col("value") > F.col("other_p95")), F.col("times")).otherwise(0)
+    shares = counts.join(others, "itemid").groupBy("itemid").agg((F.sum(outside) / F.sum("times")).alias("share_outside"))
+    return items.join(own, "itemid").join(others, "itemid", "left").join(shares, "itemid", "left").select(
+        "itemid", "concept", "n", "n_admissions", "median", "other_p05", "other_median", "other_p95", "share_outside")
+
+
+def item_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed item ids beside the rest of their concept, to find alarm limits, scores and other units among them."""
+    rows = _listed_distinct(Tables(spark, data_dir), ["hadm_id", "valuenum"]).withColumn("value", parse_decimal("valuenum"))
+    celsius = F.round(cleaning.fahrenheit_to_celsius(F.col("value")), 3)
+    value = F.when(F.col("unit") == "degF", celsius).otherwise(F.col("value"))
+    return item_agreement(rows.where(F.col("value").isNotNull()).select("itemid", "concept", "hadm_id", value.alias("value")))

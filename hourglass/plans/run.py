@@ -1,6 +1,7 @@
 """Command-line runners that execute a job and store its outputs.
 
     python -m hourglass.plans.run hourly --data DIR --out DIR [--static] [--scaling max] [--approx] [--strict]
+    python -m hourglass.plans.run load --data FOLDER_OF_CSV_EXPORTS --out DIR
     python -m hourglass.plans.run visits --data DIR --out DIR
     python -m hourglass.plans.run extract|dedupe|quarantine|sample|dictionary --data DIR --out DIR
     python -m hourglass.plans.run train --data DIR --out DIR
@@ -18,15 +19,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.operators import cleaning, demographics
-from hourglass.operators import visits as visit_ops
 from hourglass.operators.cohort import OBSERVATION_EXTRACT_COLUMNS
 from hourglass.plans import profiles, training
+from hourglass.plans.exports import load_exports
 from hourglass.plans.hourly import HourlyJob
 from hourglass.plans.static import TemporalStaticJob, assert_dataset_valid, dataset_checks
-from hourglass.plans.visits import VisitJob
-from hourglass.session import build_session
-from hourglass.sources.sinks import write_table, write_tensor_dataset, write_vocabulary
-from hourglass.sources.tables import Tables
+from hourglass.plans.visits import store_visit_sequences
+from hourglass.session import build_session, path_exists
+from hourglass.sources.sinks import write_table, write_tensor_dataset
+from hourglass.sources.tables import SplitTables, Tables
 from hourglass.streaming import jobs as incremental
 
 
@@ -47,12 +48,15 @@ def run_hourly(spark: SparkSession, data_dir: str, out: str, with_static: bool =
 
 
 def run_visits(spark: SparkSession, data_dir: str, out: str) -> None:
-    """Fit the vocabulary on train patients, store it, and store every split's sequences partitioned by split."""
-    job = VisitJob(Tables(spark, data_dir))
-    write_vocabulary(job.vocabulary, f"{out}/vocabulary")
-    vocabulary = spark.read.parquet(f"{out}/vocabulary")
-    encoded = visit_ops.encode_visit_codes(job.code_rows, vocabulary, job.t.admissions)
-    write_table(visit_ops.visit_sequences(encoded, job.t.mortality), f"{out}/sequences", partition_by=["split"])
+    """Store vocabulary and sequences; a folder with ``train``, ``validation`` and ``test`` inside is read split by split."""
+    folders = {split: f"{data_dir}/{split}" for split in ("train", "validation", "test")}
+    split = all(path_exists(spark, folder) for folder in folders.values())
+    store_visit_sequences(SplitTables(spark, folders) if split else Tables(spark, data_dir), out)
+
+
+def run_load(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Turn a folder of CSV exports into the tables that the other jobs read, with a report on every column."""
+    write_table(load_exports(spark, data_dir, out), f"{out}/load_report")
 
 
 def run_extract(spark: SparkSession, data_dir: str, out: str) -> None:
@@ -86,7 +90,7 @@ def run_merge(spark: SparkSession, data_dir: str, out: str, through: str | None
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="hourglass")
     parser.add_argument("job", choices=["hourly", "visits", "extract", "dedupe", "quarantine", "dictionary", "sample",
-                                        "train", "score", "merge"])
+                                        "train", "score", "merge", "load"])
     parser.add_argument("--data", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--static", action="store_true")
@@ -107,7 +111,7 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "merge":
         run_merge(spark, a.data, a.out, a.through)
     else:
-        {"visits": run_visits, "extract": run_extract, "dedupe": run_dedupe, "quarantine": run_quarantine,
+        {"visits": run_visits, "load": run_load, "extract": run_extract, "dedupe": run_dedupe, "quarantine": run_quarantine,
          "dictionary": run_dictionary, "sample": run_sample}[a.job](spark, a.data, a.out)
 
 

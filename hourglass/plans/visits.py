@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions import truncate_icd9
 from hourglass.operators import visits as ops
+from hourglass.sources.sinks import write_table, write_vocabulary
 from hourglass.sources.tables import Tables
 
 
@@ -45,6 +46,19 @@ class VisitJob:
         return ops.pad_visits(self.sequences, self.width)
 
 
+def store_visit_sequences(tables: Tables, path: str) -> DataFrame:
+    """Store the vocabulary of train patients and, encoded with the stored one, every split's sequences.
+
+    ``tables`` may be :class:`~hourglass.sources.tables.SplitTables`, whose folders are the splits.
+    """
+    job = VisitJob(tables)
+    write_vocabulary(job.vocabulary, f"{path}/vocabulary")
+    vocabulary = tables.spark.read.parquet(f"{path}/vocabulary")
+    sequences = ops.visit_sequences(ops.encode_visit_codes(job.code_rows, vocabulary, tables.admissions), tables.mortality)
+    write_table(sequences, f"{path}/sequences", partition_by=["split"])
+    return tables.spark.read.schema(sequences.schema).parquet(f"{path}/sequences").select(sequences.columns)
+
+
 def _job(spark, data_dir) -> VisitJob:
     return VisitJob(Tables(spark, data_dir))
 

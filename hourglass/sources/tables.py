@@ -9,7 +9,7 @@ from __future__ import annotations
 from copy import copy
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -52,6 +52,10 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+# What the CSV parser puts where a field is empty and has no quotes; no export holds this text.
+UNQUOTED_EMPTY = "\u0001null\u0001"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -62,31 +66,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str, timestamp_format: str | None = None,
-                   null_value: str = "", multi_line: bool = False) -> DataFrame:
+                   null_value: str = "", multi_line: bool = False, malformed: Observation | None = None) -> DataFrame:
     """Read a header CSV export of a table under its declared schema.
 
     Columns are found by their header name, whatever its case and place; others are ignored and
     missing ones are null. Malformed fields become null instead of failing the load; numeric text
     that should stay text (``valuenum`` of chartevents, every code column) is declared as string and
-    kept exactly, edge white space included. An empty field is null unless another ``null_value``
-    marker is given. Files are read in parts by many tasks; set ``multi_line`` for exports with line
-    breaks inside fields, whose files one task each must read.
+    kept exactly, edge white space included. An empty field without quotes is null and a quoted one is
+    empty text, unless another ``null_value`` marker is given. Files are read in parts by many tasks;
+    set ``multi_line`` for exports with line breaks inside fields, whose files one task each must read.
+    ``malformed`` counts the malformed fields of each column while the result is written.
     """
     text = (spark.read.option("header", True).option("inferSchema", False)
             .option("multiLine", multi_line).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", null_value).csv(path))
+            .option("nullValue", null_value or UNQUOTED_EMPTY).csv(path))
     found = {c.strip().lower(): c for c in text.columns}
 
-    def typed(field: StructField) -> Column:
+    def typed(field: StructField) -> tuple[Column, Column]:
         if field.name.lower() not in found:
-            return F.lit(None).cast(field.dataType).alias(field.name)
-        column = text[f"`{found[field.name.lower()]}`"]
+            return F.lit(None).cast(field.dataType), F.lit(False)
+        raw = text[f"`{found[field.name.lower()]}`"]
+        column = raw
         if timestamp_format and field.dataType.typeName().startswith("timestamp"):
             column = F.try_to_timestamp(column, F.lit(timestamp_format))
-        return column.try_cast(field.dataType).alias(field.name)
+        column = column.try_cast(field.dataType)
+        return column, raw.isNotNull() & column.isNull()
 
-    return text.select(*[typed(f) for f in StructType.fromDDL(SCHEMAS[name])])
+    fields = {f.name: typed(f) for f in StructType.fromDDL(SCHEMAS[name])}
+    if malformed is not None:
+        text = text.observe(malformed, *[F.count_if(bad).alias(c) for c, (_, bad) in fields.items()])
+    return text.select(*[column.alias(c) for c, (column, _) in fields.items()])
 
 
 def scan_splits(spark: SparkSession, split_dirs: dict[str, str], name: str, fmt: str = "parquet") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from compare import rows_of
 
+from hourglass.plans.exports import load_exports
 from hourglass.sources import read_csv_table, read_table, scan_splits, write_csv, write_table
 
 
@@ -33,3 +34,16 @@ def test_csv_columns_are_found_by_header_name(spark, scratch_dir):
     stays = read_csv_table(spark, path, "icustays").orderBy("icustay_id").collect()
     assert [(r.icustay_id, r.subject_id, r.hadm_id, r.los, str(r.intime), r.outtime) for r in stays] == \
         [(7, 3, 20, 1.5, "2130-03-12 02:30:00", None), (8, 4, 21, None, "None", None)]
+
+
+def test_load_replaces_tables_and_counts_malformed_fields(spark, scratch_dir):
+    # A made-up export: quoted and unquoted empty text, leading zeros, outer white space and an unreadable number.
+    with open(f"{scratch_dir}/DIAGNOSES_ICD.csv", "w") as out:
+        out.write('LOAD_NO,ICD9_CODE,SEQ_NUM,HADM_ID,SUBJECT_ID,ROW_ID\n1,"0389",1,20,3,7\n2,"",x,20,3,8\n3,,,20,3,9\n4," 5,""a",2,20,3,10\n')
+    for _ in range(2):
+        report = load_exports(spark, scratch_dir, f"{scratch_dir}/out", ("diagnoses_icd",)).collect()
+    loaded = read_table(spark, f"{scratch_dir}/out", "diagnoses_icd").orderBy("row_id").collect()
+    assert [(r.icd9_code, r.seq_num) for r in loaded] == [("0389", 1), ("", None), (None, None), (' 5,"a', 2)]
+    assert {r.column_name: tuple(r)[2:] for r in report} == {
+        "row_id": (4, 4, 4, 0), "subject_id": (4, 4, 1, 0), "hadm_id": (4, 4, 1, 0), "seq_num": (4, 2, 2, 1),
+        "icd9_code": (4, 3, 3, 0)}
