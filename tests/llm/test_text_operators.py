@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -86,6 +87,26 @@ def test_scores_leave_a_documents_own_bigrams_out(spark):
     assert got[3] == (0, None)
 
 
+@pytest.mark.parametrize("chunk_words", [300, 10**6])
+def test_scores_count_every_word_of_a_large_vocabulary(spark, monkeypatch, chunk_words):
+    monkeypatch.setattr(ngram_lm, "CHUNK_WORDS", chunk_words)
+    # 12,000 words that occur twice each are more frequent than the rare ones in the last texts.
+    texts = [" ".join(f"w{i}" for i in range(at, at + 1000)) for at in range(0, 12_000, 1000)] * 2
+    texts += ["rare pair w1 w2", "w5 rare pair", "other rare", "", None]
+    docs = spark.createDataFrame([(i if i % 5 else None, t, "s", 0) for i, t in enumerate(texts)], DOCS).repartition(3)
+    lists = [["", *(t or "").split()] for t in texts]
+    own = [(Counter(zip(t, t[1:])), Counter(t[:-1])) for t in lists]
+    pairs, contexts = sum((p for p, _ in own), Counter()), sum((c for _, c in own), Counter())
+    times = Counter(w for t in lists for w in t[1:])
+    wanted = []
+    for i, t in enumerate(lists):
+        chances = [(pairs[a, b] - own[i][0][a, b]) / (contexts[a] - own[i][1][a]) if pairs[a, b] > own[i][0][a, b]
+                   else 0.4 * times[b] / times.total() for a, b in zip(t, t[1:])]
+        wanted.append((i if i % 5 else -1, len(chances), round(float(np.mean(np.log(chances))), 9) if chances else 0))
+    got = [(-1 if r.doc_id is None else r.doc_id, r.n_words, round(r.score or 0, 9)) for r in ngram_lm.score_documents(docs).collect()]
+    assert sorted(got) == sorted(wanted)
+
+
 def test_section_tokens_add_up_to_the_text(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
     text = "First line, ünïcode\n\n  indented 日本\nlast"
