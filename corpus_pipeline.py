@@ -1,7 +1,8 @@
 """Preparing a training corpus: filter, deduplicate, decontaminate and mix documents, stage by stage.
 
 Each stage is written as Parquet to the shared folder and read again by the next one, so a lost
-executor costs a reread and not the stages before.
+executor costs a reread and not the stages before. The first stage numbers the rows it keeps, and the
+later ones tell rows apart by that number, so ids may be null or repeat.
 """
 
 from __future__ import annotations
@@ -12,23 +13,28 @@ from pyspark.sql import functions as F
 from hourglass.llm import decontamination, mixing, queries, repeats, simhash, toxicity
 from hourglass.llm.scratch import Scratch
 
+# Number of a row, from the first stage to the last.
+ROW = "_row"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below the toxicity threshold."""
+    """Documents that score below the toxicity threshold, each with a number of its own."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(queries.training_fold())
     score = toxicity.fit_toxicity(docs, labels)
-    return docs.where(score(F.col("text")) < toxicity.THRESHOLD)
+    return docs.where(score(F.col("text")) < toxicity.THRESHOLD).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi")
+    """One document of every group of near-duplicates: that with the smallest id, or any if none has an id."""
+    groups = simhash.near_duplicates(docs, ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+    kept = docs.select(ROW, "doc_id").join(groups.hint("merge"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(kept.select(f"first.{ROW}").hint("merge"), ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the long strings that occur more than once; characters cut in half go too."""
-    cut = repeats.remove_repeats(docs, out_col="_repeats")
+    cut = repeats.remove_repeats(docs, ROW, out_col="_repeats")
     text = F.replace(F.make_valid_utf8(F.col("_repeats.kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.col("_repeats.n_removed") > 0, text).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
@@ -36,14 +42,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), ROW)
+    return docs.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix, with the number of ``copies`` that it takes of each."""
-    taken = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken.hint("merge"), "doc_id")
+    taken = mixing.mix_sources(docs, id_col=ROW).where("copies > 0").select(F.col("doc_id").alias(ROW), "copies")
+    return docs.join(taken.hint("merge"), ROW).drop(ROW)
 
 
 STAGES = [
