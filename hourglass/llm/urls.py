@@ -59,7 +59,7 @@ def lexical(rows: DataFrame) -> DataFrame:
         "url_length": F.length(url).cast("double"), "host_length": F.length("host").cast("double"),
         "path_length": F.length("path").cast("double"), "depth": count(F.col("path"), "/"),
         "host_labels": count(F.col("host"), "."), "hyphens": count(F.col("host"), "-"),
-        "digit_ratio": digits / F.greatest(F.length(url), F.lit(1)), "entropy": entropy(F.substring(url, 1, 2000)),
+        "digit_ratio": digits / F.greatest(F.length(url), F.lit(1)), "entropy": entropy(url),
         "parameters": count(url, "=&"), "suffix": F.substring_index("host", ".", -2)})
 
 

@@ -136,6 +136,12 @@ def test_url_rules_and_parts(spark):
     assert {v[3] for v in got.values()} <= {"allow", "block"}
 
 
+def test_url_entropy_covers_the_whole_url(spark):
+    url = "a" * 2000 + "b" * 2000
+    row = urls.lexical(spark.createDataFrame([(url, "", "")], "url string, host string, path string")).first()
+    assert row.entropy == pytest.approx(1.0)
+
+
 def test_disguised_words_are_restored(spark):
     # Mild insults, made up for the test.
     bad, rows, labels = ["villain", "scoundrel"], [], []
