@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How these rank files split text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Longest piece given to the encoder at once; pieces end where the pattern splits anyway.
+# Characters given to the encoder at once; pieces end where the pattern splits anyway, and are longer where it doesn't.
 PIECE_BYTES = 1 << 20
 
 
@@ -31,16 +32,33 @@ def encoder(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def kind(char: str) -> str:
+    """Which runs of the pattern a character belongs to: white space, letters, numbers, others; empty if unassigned."""
+    if char.isspace() and not "\x1c" <= char <= "\x1f":
+        return "space"
+    category = unicodedata.category(char)
+    return "" if category == "Cn" else category[0] if category[0] in "LN" else "other"
+
+
+def splits(text: str, at: int) -> bool:
+    """Whether the pattern splits before ``text[at]`` whatever stands around it.
+
+    It does after every run of letters, numbers or others, but for an apostrophe that may start a
+    short form. White space is left out, as its last character may belong to the next word.
+    """
+    before, after = kind(text[at - 1]), kind(text[at])
+    return before not in ("space", after) and bool(before and after) and text[at - 1] != "'"
+
+
 def token_starts(text: str, path: str) -> np.ndarray:
     """Byte offset at which each token of ``text`` starts, and the text's length at the end."""
     encoding, lengths = encoder(path)
     ids, at = [], 0
     while at < len(text):
         end = at + PIECE_BYTES
-        if end < len(text):  # a word keeps the space before it, so a cut there changes no token
-            cut = next((i for i in range(end, at, -1) if text[i] == " " and not text[i - 1].isspace()
-                        and not text[i + 1: i + 2].isspace()), end)
-            end = cut
+        if end < len(text):
+            end = next((i for i in range(end, at, -1) if splits(text, i)), None) \
+                or next((i for i in range(end + 1, len(text)) if splits(text, i)), len(text))
         ids.append(encoding.encode_to_numpy(text[at:end]))
         at = end
     return np.concatenate([[0], np.cumsum(lengths[np.concatenate(ids)])]) if ids else np.zeros(1, np.int64)

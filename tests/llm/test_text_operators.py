@@ -124,6 +124,15 @@ def test_section_tokens_add_up_to_the_text(spark):
     assert got == {1: (total, counts.tolist()), 2: (0, []), 3: (0, [])}
 
 
+@pytest.mark.parametrize("text", ["日本語の文章、" * 40, "item\n" * 60, "ab12!?c's  \t x\x1cy" * 30, "straightforward" * 20, "we'll'll" * 40, " \n" * 90 + "end"])
+def test_long_texts_without_spaces_keep_their_tokens(monkeypatch, text):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
+    whole = token_counts.token_starts(text, path)
+    for size in range(20, 40):
+        monkeypatch.setattr(token_counts, "PIECE_BYTES", size)
+        assert np.array_equal(whole, token_counts.token_starts(text, path))
+
+
 def test_url_rules_and_parts(spark):
     pages = [(1, "https://A.Example.ORG/es/x?q=1"), (2, "http://example.org/en/12#y"), (3, "http://example.org/en/2"),
              (4, "http://shop.com/de/1"), (5, "http://shop.com?x=/de/"), (6, "no scheme"), (7, None), (8, "x://notorg/es/"), (9, "http://b.com/fr/")]
