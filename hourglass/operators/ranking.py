@@ -67,14 +67,15 @@ def _with_totals_before(parts: DataFrame, group_cols: list[str], sums: dict[str,
 
 
 def global_rank(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None,
-                n_parts: int | None = None, rank_col: str = "rank") -> DataFrame:
+                n_parts: int | None = None, rank_col: str = "rank", materialized: bool = False) -> DataFrame:
     """Add ``rank_col``: the 0-based position of each row in ``order_cols`` order within its group.
 
     Later columns break ties of earlier ones; rows with equal full keys get distinct consecutive
-    ranks. ``n_parts`` overrides the number of partitions, which changes no rank.
+    ranks. ``n_parts`` overrides the number of partitions, which changes no rank. The input is
+    written once first (skip it with ``materialized=True`` when it is a stored table).
     """
     group_cols = list(group_cols or [])
-    parts = _ordered_parts(materialize(df), group_cols, order_cols, n_parts)
+    parts = _ordered_parts(df if materialized else materialize(df), group_cols, order_cols, n_parts)
     within = Window.partitionBy(*group_cols, "_part").orderBy(*order_cols)
     return _with_totals_before(parts, group_cols, {"_c": F.count(F.lit(1))}) \
         .withColumn(rank_col, (F.col("_off__c") + F.row_number().over(within) - 1).cast("long")).drop("_part", "_off__c")

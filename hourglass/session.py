@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# Working folders of local applications that have none configured.
+_local_roots: dict[str, str] = {}
 
 
 def build_session(master: str | None = None, app_name: str = "hourglass",
@@ -43,19 +45,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system path set by the deployment. Only when the
-    setting is absent and the session runs in local mode does this create a private folder and
-    register it, so that single-machine runs and tests work without configuration.
+    setting is absent and the session runs in local mode does this create a folder for the
+    application, so that single-machine runs and tests work without configuration.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
-    root = tempfile.mkdtemp(prefix="hourglass-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if context.applicationId not in _local_roots:
+        _local_roots[context.applicationId] = tempfile.mkdtemp(prefix="hourglass-")
+        context.setCheckpointDir(_local_roots[context.applicationId])
+    return _local_roots[context.applicationId]
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
