@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.llm import (
-    decontamination, mixing, ngram_lm, quality, repeats, simhash, token_counts, toxicity, urls, vectors,
+    decontamination, infilling, manifest, mixing, ngram_lm, personal_data, quality, repeats, simhash, token_counts, toxicity, urls, vectors,
 )
 
 
@@ -74,3 +76,33 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(training_fold())
     return toxicity.score_toxicity(documents(spark, data_dir), labels).select(
         "doc_id", (~training_fold()).alias("held_out"), "score", "predicted")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document's fill-in-the-middle form, and of the text restored from that form."""
+    found = infilling.infill(documents(spark, data_dir))
+    restored = infilling.restore(F.col("form"), F.col("output"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the manifest, checked against the root after the texts of some were changed."""
+    def leaf(text: Column) -> Column:
+        return manifest.record_digest({c: F.col(c) for c in ("doc_id", "source", "lang", "n_chars")} | {"text": text})
+
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, leaf(lowered))
+    found = manifest.merkle_manifest(documents(spark, data_dir), leaf(F.col("text")), extra={"changed": changed})
+    proof = F.array_join(F.transform("witness", lambda step: F.concat(step["before"], step["after"])), "")
+    found = found.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"),
+                         manifest.fold(F.coalesce("changed", "leaf"), F.col("witness")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how much of each kind the exact rules find, and where all of it stands."""
+    found = personal_data.find_personal_data(documents(spark, data_dir))
+    counts = [F.size(F.filter("rules", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("rules")), 256).alias("base_sha256"),
+                        personal_data.listed(F.concat("rules", "added")).alias("spans"))
