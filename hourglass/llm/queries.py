@@ -43,7 +43,7 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without its long strings that occur elsewhere too."""
     found = repeats.remove_repeats(documents(spark, data_dir).select("doc_id", "text"))
     return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
-                        F.sha2("repeats.kept", 256).alias("kept_sha256"))
+                        F.sha2("repeats.kept", 256).alias("kept_sha256"), "repeats.text")
 
 
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

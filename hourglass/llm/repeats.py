@@ -99,7 +99,8 @@ def cut(data: bytes, spans: list[dict], min_bytes: int) -> dict:
             kept.append(data[at:start])
             n_spans, at = n_spans + 1, start
         removed, at = removed + max(0, end - at), max(at, end)
-    return {"kept": b"".join([*kept, data[at:]]), "n_bytes": len(data), "n_removed": removed, "n_spans": n_spans}
+    left = b"".join([*kept, data[at:]])
+    return {"kept": left, "text": left.decode(errors="ignore"), "n_bytes": len(data), "n_removed": removed, "n_spans": n_spans}
 
 
 PLACE = ["doc", "mark", "start"]
@@ -192,24 +193,25 @@ def repeated_windows(texts: DataFrame, min_bytes: int, scratch: Scratch) -> Data
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = MIN_BYTES,
                    out_col: str = "repeats") -> DataFrame:
-    """``docs`` with ``out_col``: ``kept`` (the remaining UTF-8 bytes), ``n_bytes``, ``n_removed``, ``n_spans``.
+    """``docs`` with ``out_col``: ``kept`` (the remaining UTF-8 bytes), ``text``, ``n_bytes``, ``n_removed``, ``n_spans``.
 
     Every byte is removed that lies in a string of ``min_bytes`` bytes which also starts at another
-    place of the corpus, be it in the same text; no string crosses texts. All copies go. Null texts
-    count as empty, ids may repeat or be null, and an existing column ``out_col`` is replaced.
+    place of the corpus, be it in the same text; no string crosses texts. All copies go. ``text`` is
+    ``kept`` without the characters that were cut in half. Null texts count as empty, ids may repeat or
+    be null, and an existing column ``out_col`` is replaced.
     """
-    @F.arrow_udf("struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>")
+    kinds = [("kept", pa.binary()), ("text", pa.string()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]
+
+    @F.arrow_udf("struct<kept: binary, text: string, n_bytes: long, n_removed: long, n_spans: long>")
     def without(text: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([cut((t.as_py() or "").encode(), s.as_py() or [], min_bytes) for t, s in zip(text, spans)], pa.struct(
-            [("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+        return pa.array([cut((t.as_py() or "").encode(), s.as_py() or [], min_bytes) for t, s in zip(text, spans)], pa.struct(kinds))
 
     scratch = Scratch(docs.sparkSession, "repeats")
-    text = F.col(text_col).cast("string")
-    key = {"_doc": F.coalesce(F.expr(f"try_cast(`{id_col}` as long)"), F.xxhash64(id_col)), "_mark": F.hash(text)}
-    keyed = docs.drop(out_col).withColumns(key)
-    texts = keyed.select(F.col("_doc").alias("doc"), F.col("_mark").alias("mark"), text.alias("text"))
-    spans = repeated_windows(texts, min_bytes, scratch).groupBy("doc", "mark") \
-        .agg(F.collect_list(F.struct("start", "n")).alias("_spans")).withColumnsRenamed({"doc": "_d", "mark": "_m"})
-    spans = scratch.save(spans, "spans")
-    joined_docs = keyed.join(spans, (F.col("_doc") == F.col("_d")) & (F.col("_mark") == F.col("_m")), "left")
-    return joined_docs.withColumn(out_col, without(text, F.col("_spans"))).drop("_doc", "_mark", "_d", "_m", "_spans")
+    # The caller's columns stay in one struct, so that their names can't clash with those used here.
+    keyed = docs.drop(out_col).select(
+        F.struct("*").alias("row"), F.coalesce(F.expr(f"try_cast(`{id_col}` as long)"), F.xxhash64(id_col)).alias("doc"),
+        F.hash(F.col(text_col).cast("string")).alias("mark"), F.col(text_col).cast("string").alias("text"))
+    spans = repeated_windows(keyed.select("doc", "mark", "text"), min_bytes, scratch).groupBy("doc", "mark") \
+        .agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    cut_texts = keyed.join(scratch.save(spans, "spans"), ["doc", "mark"], "left")
+    return cut_texts.select("row.*", without("text", "spans").alias(out_col))

@@ -24,7 +24,6 @@ from hourglass.llm.scratch import Scratch
 # Labelled documents of each kind that the model is trained on, at most; drawn by a hash of their ids.
 TRAINING_ROWS = 6000
 FEATURES = 4000
-TRIGRAMS = 50_000
 THRESHOLD = 0.7
 # Beginnings of words that are features besides the whole words.
 BEGINNINGS = range(3, 8)
@@ -36,8 +35,11 @@ DROP_COST = 4.0
 EDGES = " \t.,;:!?\"'()[]{}<>|*#%&$-_=+~/\\"
 GAPS = re.compile(r"(?<![^\s])\w(?:[ .*_-]\w){2,}(?![^\s.,;:!?])")
 REPEATS = re.compile(r"(.)\1\1")
-# Longest word that is decoded; longer ones are no disguised words but data.
+LONG_RUNS = re.compile(r"(.)\1{3,}")
+# Longer words are read in pieces of this length, each of which shares its second half with the next.
 LONGEST = 40
+# Letters from here on write syllables or words. No digit stands for one, so the letter model takes them for one letter.
+IDEOGRAPHS, IDEOGRAPH = 0x2E80, "\u5b57"
 CACHED_WORDS = 500_000
 
 
@@ -53,6 +55,10 @@ class Reader:
     def cost(self, context: str, letter: str) -> float:
         return -math.log((self.trigrams.get(context + letter, 0) + 0.05) / (self.contexts.get(context, 0) + 5.0))
 
+    @staticmethod
+    def known(letter: str) -> str:
+        return letter if ord(letter) < IDEOGRAPHS else IDEOGRAPH
+
     def decode(self, word: str) -> str:
         """Viterbi search over what each character may stand for; states are the last two letters."""
         states = {"^^": (0.0, "")}
@@ -60,7 +66,7 @@ class Reader:
             letters = ([char] if char.isalpha() else []) + list(STANDS_FOR.get(char, ""))
             after: dict[str, tuple[float, str]] = {}
             for context, (cost, read) in states.items():
-                ways = [(context[1] + x, cost + self.cost(context, x), read + x) for x in letters]
+                ways = [(context[1] + self.known(x), cost + self.cost(context, self.known(x)), read + x) for x in letters]
                 repeated = i > 0 and word[i - 1] == char
                 ways.append((context, cost + (0.5 if repeated else DROP_COST), read))
                 for state, total, text in ways:
@@ -74,15 +80,25 @@ class Reader:
         if core.isalpha() and not REPEATS.search(core):
             return core
         word = word.strip(".,;:?\"'()[]{}<>#%&*-_=~/\\")
-        if len(word) > LONGEST or not any(c.isalpha() or c in STANDS_FOR for c in word):
+        if not any(c.isalpha() or c in STANDS_FOR for c in word):
             return core
         return self.decode(word)
 
 
+def pieces(word: str) -> list[str]:
+    """A long word with its runs of one character shortened, in pieces if it is still long."""
+    word = LONG_RUNS.sub(r"\1\1\1", word)
+    half = LONGEST // 2
+    return [word[i: i + LONGEST] for i in range(0, max(len(word) - half, 1), half)]
+
+
 def lower_words(text: str | None) -> set[str]:
-    """Distinct lower-case words, and letters written with gaps between them as one word."""
+    """Distinct lower-case words, long ones in pieces, and letters written with gaps between them as one word."""
     text = (text or "").lower()
     words = set(text.split())
+    for long in [w for w in words if len(w) > LONGEST]:
+        words.remove(long)
+        words.update(pieces(long))
     for gap in GAPS.findall(text):
         letters = re.sub(r"[ .*_-]", "", gap)
         words |= {letters, letters[1:], letters[:-1]}  # a one-letter word may stand beside the spread one
@@ -103,12 +119,34 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, training_rows: int) -> Da
     return joined.groupBy(F.xxhash64("text").alias("mark")).agg(F.first("text").alias("text"), F.max("label").alias("label"))
 
 
+def letter_counts(texts: DataFrame) -> dict[str, int]:
+    """How often each letter trigram occurs in the words of all ``texts``; an alphabet bounds their number."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words: Counter[str] = Counter()
+            for text in batch.column(0):
+                words.update((text.as_py() or "").lower().split())
+            found: Counter[str] = Counter()
+            for word, n in words.items():
+                word = word.strip(EDGES)
+                if word.isalpha():
+                    padded = f"^^{word}$" if ord(max(word)) < IDEOGRAPHS else f"^^{''.join(map(Reader.known, word))}$"
+                    for i in range(len(word) + 1):
+                        found[padded[i: i + 3]] += n
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["gram", "n"])
+
+    grams = texts.mapInArrow(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return {r.gram: r.n for r in grams.collect()}
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", training_rows: int = TRAINING_ROWS) -> Callable[[Column], Column]:
     """Learn from labelled documents; the result turns a text column into scores from 0 to 1.
 
-    ``labels`` has the column ``id_col`` and ``label_col`` (0, 1 or null, which is ignored). Null and
-    empty texts score like texts without any known word. Without labels of both kinds every text
+    ``labels`` has the column ``id_col`` and ``label_col`` (0, 1 or null, which is ignored). The letter
+    model counts all texts of ``docs``; only the classifier learns from a sample of labelled ones. Null and
+    empty texts score like texts without any known word, and copies of a text count once in training.
+    Without labels of both kinds every text
     scores the share of toxic labels, or 0 without labels.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
@@ -121,18 +159,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     if len(sizes) < 2:
         return lambda text: F.lit(base)
 
-    def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: Counter[str] = Counter()
-            for text in batch.column(0):
-                for word in {w.strip(EDGES) for w in lower_words(text.as_py())}:
-                    if word.isalpha() and len(word) <= LONGEST:
-                        padded = f"^^{word}$"
-                        found.update(padded[i: i + 3] for i in range(len(word) + 1))
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["gram", "n"])
-
-    grams = train.select("text").mapInArrow(letters, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    reader = Reader({r.gram: r.n for r in grams.orderBy(F.desc("n"), "gram").limit(TRIGRAMS).collect()})
+    reader = Reader(letter_counts(texts.select("text")))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

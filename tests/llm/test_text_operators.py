@@ -41,8 +41,12 @@ def test_repeated_strings_match_brute_force(spark, monkeypatch, crowded):
     shared = sentences(1, 20)
     texts = [sentences(2, 30) + shared + sentences(3, 10), shared[5:] + "é" + sentences(4, 9), "ab" * 150, "ö" * 70, None, "",
              sentences(5, 40), sentences(5, 40), shared[:59], sentences(6, 8) + shared[20:90] + shared[20:85]]
-    docs = spark.createDataFrame([(i, t, "s", 0) for i, t in enumerate(texts)], DOCS)
-    got = {r.doc_id: r.repeats for r in repeats.remove_repeats(docs, min_bytes=60).collect()}
+    # The other columns have names that the operator uses itself.
+    docs = spark.createDataFrame([(i, t, i, "x") for i, t in enumerate(texts)], "doc_id long, text string, doc long, spans string")
+    rows = repeats.remove_repeats(docs, min_bytes=60).collect()
+    got = {r.doc_id: r.repeats for r in rows}
+    assert all((r.text, r.doc, r.spans) == (texts[r.doc_id], r.doc_id, "x") for r in rows)
+    assert all(r.repeats.text == bytes(r.repeats.kept).decode(errors="ignore") for r in rows)
     assert [(got[i].n_removed, got[i].n_spans, bytes(got[i].kept)) for i in range(len(texts))] == brute_repeats(texts, 60)
 
 
@@ -160,7 +164,7 @@ def test_disguised_words_are_restored(spark):
             words[i % 20] = bad[i % 2]
         rows.append((i, " ".join(words), "s", 0))
         labels.append((i, int(i % 3 == 0)))
-    disguised = ["you v1ll@in there", "a s c o u n d r e l came", "viiiillain !", "nothing to see 123 here", None, ""]
+    disguised = ["you v1ll@in there", "a s c o u n d r e l came", "vi" + "i" * 60 + "llain !", "nothing to see 123 here", None, ""]
     rows += [(1000 + i, t, "s", 0) for i, t in enumerate(disguised)]
     scored = toxicity.score_toxicity(spark.createDataFrame(rows, DOCS), spark.createDataFrame(labels + [(5000, None)], "doc_id long, toxic int"))
     got = {r.doc_id: r.predicted for r in scored.collect()}
@@ -169,6 +173,16 @@ def test_disguised_words_are_restored(spark):
     assert toxicity.score_toxicity(scored.withColumn("text", F.lit("x")), spark.createDataFrame([], "doc_id long, toxic int")).count() == len(rows)
 
 
+def test_letters_are_counted_in_all_texts(spark):
+    # The word in Greek letters, made up for the test, is in no labelled document; letters are doubled to disguise it.
+    rows = [(0, "ba ko", "s", 0), (1, "mi lu", "s", 0)] + [(10 + i, "καλοσ", "s", 0) for i in range(50)] + [(99, "漢字仮名漢字", "s", 0)]
+    counts = toxicity.letter_counts(spark.createDataFrame(rows, DOCS).select("text"))
+    assert counts["^^κ"] == 50 and counts["οσ$"] == 50 and counts["^^" + toxicity.IDEOGRAPH] == 1
+    assert toxicity.Reader(counts).restore("κααααλοοοσ") == "καλοσ"
+    digest = "0123456789abcdef" * 5
+    assert all(any(digest[i:i + 20] in piece for piece in toxicity.lower_words(digest)) for i in range(60))
+
+
 def test_quality_is_learned_from_votes(spark):
     good = [(i, sentences(i, 60).capitalize() + ".", "s", 0) for i in range(80)]
     bad = [(100 + i, " ".join(w + "$$$" for w in sentences(i, 60).split()), "s", 0) for i in range(20)]
