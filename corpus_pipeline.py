@@ -15,6 +15,8 @@ from hourglass.llm.scratch import Scratch
 
 # Number of a row, from the first stage to the last.
 ROW = "_row"
+# Length of a repeated string that is cut; passages of some fifty words are longer.
+REPEATED_BYTES = 250
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the long strings that occur more than once; characters cut in half go too."""
-    cut = repeats.remove_repeats(docs, ROW, out_col="_repeats")
-    text = F.replace(F.make_valid_utf8(F.col("_repeats.kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("_repeats.n_removed") > 0, text).otherwise(F.col("text"))
+    cut = repeats.remove_repeats(docs, ROW, min_bytes=REPEATED_BYTES, out_col="_repeats")
+    text = F.when(F.col("_repeats.n_removed") > 0, F.col("_repeats.text")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -47,9 +48,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, with the number of ``copies`` that it takes of each."""
+    """The documents of the mix, with the number of ``copies`` that it takes of each; a column of that name is replaced."""
     taken = mixing.mix_sources(docs, id_col=ROW).where("copies > 0").select(F.col("doc_id").alias(ROW), "copies")
-    return docs.join(taken.hint("merge"), ROW).drop(ROW)
+    return docs.drop("copies").join(taken.hint("merge"), ROW).drop(ROW)
 
 
 STAGES = [
