@@ -156,7 +156,7 @@ def merkle_manifest(docs: DataFrame, leaf: Column, id_col: str = "doc_id", group
     above = block_roots(group_nodes, scratch, "group-blocks", block_levels)
     root = above[-1].select("key", "pos", F.col("node").alias("subroot"), F.col("node").alias("root"), F.array().cast(WITNESS).alias("witness"))
     tops = with_witnesses(above, root, block_levels) \
-        .select(F.col("group").alias("key"), F.lit(0).alias("pos"), F.col("node").alias("subroot"), "root", "witness")
+        .select(F.col("group").alias("key"), F.lit(0).cast("long").alias("pos"), F.col("node").alias("subroot"), "root", "witness")
     return with_witnesses(tables, scratch.save(tops, "tops"), block_levels) \
         .select(F.col("id").alias("doc_id"), F.col("node").alias("leaf"), "subroot", "root", "witness", *[f"extra.{name}" for name in extra])
 

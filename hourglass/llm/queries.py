@@ -103,6 +103,6 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: how much of each kind the exact rules find, and where all of it stands."""
     found = personal_data.find_personal_data(documents(spark, data_dir))
-    counts = [F.size(F.filter("rules", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    counts = [F.size(F.filter("rules", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("rules")), 256).alias("base_sha256"),
                         personal_data.listed(F.concat("rules", "added")).alias("spans"))

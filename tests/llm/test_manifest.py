@@ -26,8 +26,18 @@ def siblings(tree, i):
         i //= 8
 
 
+@pytest.fixture()
+def separate_partitions(spark):
+    """Keep small shuffle partitions apart, as a large table would."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
 @pytest.mark.parametrize("block_levels", [1, 4])
-def test_manifest_matches_a_tree_built_level_by_level(spark, block_levels):
+def test_manifest_matches_a_tree_built_level_by_level(spark, separate_partitions, block_levels):
     sizes = {None: 1, "": 8, "de": 9, "en": 530, "é": 64, "fr": 65}
     rows = [(i, lang, f"text {i}", "clash") for lang, n in sizes.items() for i in range(n)]
     rows += [(None, "de", "no id", "x"), (3, "de", "text 3", "x"), (3, "de", None, "x")]

@@ -2,11 +2,12 @@
 
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
 
-from hourglass.llm import personal_data, tagger
+from hourglass.llm import personal_data, queries, tagger
 
 
 def plain_rules(text):
@@ -95,3 +96,12 @@ def test_network_learns_from_the_rules(spark):
     assert [texts[402][s.start:s.end] for s in got[402].added] == ["4111111111111111"] * 2 and not got[402].rules
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
     assert personal_data.find_personal_data(docs.where("doc_id = 403")).first().added == []
+
+
+def test_spans_are_listed_by_kind_and_start(spark, scratch_dir):
+    texts = ["x 10.0.0.1 and a@b.c, 9.9.9.9", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    first, second = queries.personal_data_spans(spark, scratch_dir).orderBy("doc_id").collect()
+    listed = "email:15:20,ip:2:10,ip:22:29"
+    assert tuple(first) == (0, 1, 2, 0, 0, sha256(listed.encode()).hexdigest(), listed)
+    assert tuple(second) == (1, 0, 0, 0, 0, sha256(b"").hexdigest(), "")
