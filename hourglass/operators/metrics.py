@@ -127,11 +127,43 @@ def roc_auc(preds: DataFrame, keys: list[str], score: str = "score", out: str =
     return agg.select(*keys, auc.alias(out))
 
 
+def all_metrics(preds: DataFrame, keys: list[str]) -> DataFrame:
+    """Every metric of each group, from one table of counts per distinct score; ``preds`` is read once.
+
+    Output: ``n, accuracy, loss, auc_pred, auc_score``, ``precision, recall, f1`` of class 0 and the
+    confusion counts of :func:`confusion_counts`. The areas are null when a class is absent; that of
+    the hard prediction is the mean of the two class recalls.
+    """
+    def count(label: int, prediction: int) -> Column:
+        return F.count_if((F.col("label") == label) & (F.col("prediction") == prediction))
+
+    cells = [f"n_true{t}_pred{p}" for t in (0, 1) for p in (0, 1)]
+    term = cross_entropy_term(F.col("logit_alive"), F.col("logit_dead"), F.col("label"))
+    counts = materialize(preds.groupBy(*keys, F.col("score").alias("_s")).agg(
+        *[count(t, p).alias(f"n_true{t}_pred{p}") for t in (0, 1) for p in (0, 1)], F.sum(term).alias("_loss"))
+        .withColumn("_neg", F.col(cells[0]) + F.col(cells[1])))
+    below = prefix_sums(counts, "_s", ["_neg"], keys, prefix="_below", materialized=True)
+    positives = F.col(cells[2]) + F.col(cells[3])
+    sums = below.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cells], F.sum("_loss").alias("_loss"),
+                                    F.sum(positives * (F.col("_below_neg") + F.col("_neg") / 2.0)).alias("_won"))
+    alive, missed_alive, missed_dead, dead = map(F.col, cells)
+    n_alive, n_dead = alive + missed_alive, dead + missed_dead
+    both, n = (n_alive > 0) & (n_dead > 0), n_alive + n_dead
+
+    def ratio(part: Column, whole: Column) -> Column:
+        return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
+
+    return sums.select(
+        *keys, n.alias("n"), (F.lit(100.0) * (alive + dead) / n).alias("accuracy"), (F.col("_loss") / n).alias("loss"),
+        F.when(both, (alive / n_alive + dead / n_dead) / 2).alias("auc_pred"),
+        F.when(both, F.col("_won") / (n_alive * n_dead)).alias("auc_score"),
+        ratio(alive, alive + missed_dead).alias("precision"), ratio(alive, n_alive).alias("recall"),
+        ratio(2 * alive, 2 * alive + missed_alive + missed_dead).alias("f1"), *cells)
+
+
 def roc_auc_both(preds: DataFrame, keys: list[str]) -> DataFrame:
     """``auc_score`` from the continuous score and ``auc_pred`` from the hard prediction."""
-    a = roc_auc(preds, keys, "score", "auc_score")
-    b = roc_auc(preds.withColumn("_pred", F.col("prediction").cast("double")), keys, "_pred", "auc_pred")
-    return a.join(b, keys, "inner")
+    return all_metrics(preds, keys).select(*keys, "auc_score", "auc_pred")
 
 
 def roc_auc_approx(preds: DataFrame, keys: list[str], score: str = "score", n_bins: int = 1000) -> DataFrame:
@@ -153,10 +185,7 @@ def roc_auc_approx(preds: DataFrame, keys: list[str], score: str = "score", n_bi
 
 def learning_curve(preds: DataFrame, keys: list[str]) -> DataFrame:
     """Loss, accuracy and both AUCs per group."""
-    loss = cross_entropy(preds, keys).drop("n")
-    acc = accuracy(preds, keys).drop("n")
-    aucs = roc_auc_both(preds, keys)
-    return loss.join(acc, keys, "inner").join(aucs, keys, "inner")
+    return all_metrics(preds, keys).select(*keys, "loss", "accuracy", "auc_score", "auc_pred")
 
 
 def select_best(aucs: DataFrame, round_col: str = "epoch", metric: str = "auc_pred") -> DataFrame:

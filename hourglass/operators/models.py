@@ -71,6 +71,49 @@ def gru_forward(x: np.ndarray, lengths: np.ndarray, w: dict[str, np.ndarray]) ->
     return head @ w["fc4_w"].T + w["fc4_b"]
 
 
+def gru_gradients(x: np.ndarray, lengths: np.ndarray, labels: np.ndarray, w: dict[str, np.ndarray]) -> tuple[float, dict[str, np.ndarray]]:
+    """Summed cross-entropy of a batch (as for :func:`gru_forward`) and its gradient by every weight, through time."""
+    h1 = np.maximum(x @ w["fc1_w"].T + w["fc1_b"], 0.0)
+    h2 = np.maximum(h1 @ w["fc2_w"].T + w["fc2_b"], 0.0)
+    gi = h2 @ w["gru_w_ih"].T + w["gru_b_ih"]
+    h, steps = np.zeros((len(x), STATE)), []
+    for t in range(x.shape[1]):
+        gh = h @ w["gru_w_hh"].T + w["gru_b_hh"]
+        r = _sigmoid(gi[:, t, :STATE] + gh[:, :STATE])
+        z = _sigmoid(gi[:, t, STATE:2 * STATE] + gh[:, STATE:2 * STATE])
+        n = np.tanh(gi[:, t, 2 * STATE:] + r * gh[:, 2 * STATE:])
+        steps.append((h, r, z, n, gh[:, 2 * STATE:]))
+        h = np.where((t < lengths)[:, None], (1.0 - z) * n + z * h, h)
+    head = np.maximum(h @ w["fc3_w"].T + w["fc3_b"], 0.0)
+    logits = head @ w["fc4_w"].T + w["fc4_b"]
+    total = np.logaddexp(logits[:, 0], logits[:, 1])
+    loss = float((total - logits[np.arange(len(x)), labels]).sum())
+
+    g = {name: np.zeros_like(value) for name, value in w.items()}
+    d = np.exp(logits - total[:, None]) - np.eye(2)[labels]
+    g["fc4_w"], g["fc4_b"] = d.T @ head, d.sum(0)
+    d = d @ w["fc4_w"] * (head > 0)
+    g["fc3_w"], g["fc3_b"] = d.T @ h, d.sum(0)
+    dh, dgi = d @ w["fc3_w"], np.zeros_like(gi)
+    for t in range(x.shape[1] - 1, -1, -1):
+        before, r, z, n, new = steps[t]
+        active = (t < lengths)[:, None]
+        now = dh * active
+        dn = now * (1 - z) * (1 - n ** 2)
+        dgi[:, t] = np.hstack([dn * new * r * (1 - r), now * (before - n) * z * (1 - z), dn])
+        dgh = np.hstack([dgi[:, t, :2 * STATE], dn * r])
+        g["gru_w_hh"] += dgh.T @ before
+        g["gru_b_hh"] += dgh.sum(0)
+        dh = dh * ~active + now * z + dgh @ w["gru_w_hh"]
+    flat = dgi.reshape(-1, 3 * STATE)
+    g["gru_w_ih"], g["gru_b_ih"] = flat.T @ h2.reshape(-1, HIDDEN2), flat.sum(0)
+    d = (flat @ w["gru_w_ih"]) * (h2.reshape(-1, HIDDEN2) > 0)
+    g["fc2_w"], g["fc2_b"] = d.T @ h1.reshape(-1, HIDDEN1), d.sum(0)
+    d = (d @ w["fc2_w"]) * (h1.reshape(-1, HIDDEN1) > 0)
+    g["fc1_w"], g["fc1_b"] = d.T @ x.reshape(-1, x.shape[2]), d.sum(0)
+    return loss, g
+
+
 def sequence_batch(seqs: pa.ListArray, n_features: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequences as one zero-padded array ``(B, T, F)`` and their true lengths; a null sequence has length 0."""
     lengths = seqs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)

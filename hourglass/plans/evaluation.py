@@ -78,15 +78,9 @@ def batch_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_report(chosen: DataFrame) -> DataFrame:
     """All report metrics of one model's predictions, one row per split."""
-    keys = KEYS
-    acc = m.accuracy(chosen, keys)
-    loss = m.cross_entropy(chosen, keys).drop("n")
-    aucs = m.roc_auc_both(chosen, keys)
-    prf = m.precision_recall_f1(chosen, keys).drop("tp", "fp", "fn")
-    counts = m.confusion_counts(chosen, keys)
-    out = acc.join(loss, keys).join(aucs, keys).join(prf, keys).join(counts, keys)
-    return out.select("epoch", "split", "n", "accuracy", "loss", "auc_pred", "auc_score", "precision", "recall", "f1",
-                      "n_true0_pred0", "n_true0_pred1", "n_true1_pred0", "n_true1_pred1")
+    return m.all_metrics(chosen, KEYS).select(
+        "epoch", "split", "n", "accuracy", "loss", "auc_pred", "auc_score", "precision", "recall", "f1",
+        "n_true0_pred0", "n_true0_pred1", "n_true1_pred0", "n_true1_pred1")
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,15 +48,23 @@ def apply_state(tables: Tables, path: str, values: DataFrame | None = None) -> T
     return TemporalStaticJob(tables, hourly, demographics=encoded.select("hadm_id", "features"))
 
 
-def build_split_tensors(tables: Tables, path: str, train_split: str = "train") -> None:
-    """Store fitted state, feature order and the tensors ``hadm_id, split, label, seq`` of all patients with a split."""
-    splits = tables.mortality.select("subject_id", "split")
-    of_patients = tables.admissions.join(splits, "subject_id")
+def fit_split_state(tables: Tables, path: str, train_split: str = "train") -> tuple[DataFrame, Tables, DataFrame]:
+    """Store what is learned from the admissions of train patients below ``path``.
+
+    Returned are the admissions of all patients with a split, with that ``split``, the tables cut to
+    them, and their plausible values.
+    """
+    of_patients = tables.admissions.join(tables.mortality.select("subject_id", "split"), "subject_id")
     known = tables.of_admissions(of_patients.drop("split"))
     train = tables.of_admissions(of_patients.where(F.col("split") == train_split).drop("split"))
     values = materialize(HourlyJob(known).plausible.select("hadm_id", "concept", "hour", "value"))
-    fit_state(HourlyJob(train, values=values.join(train.admissions.select("hadm_id"), "hadm_id", "left_semi")),
-              f"{path}/state")
+    fit_state(HourlyJob(train, values=values.join(train.admissions.select("hadm_id"), "hadm_id", "left_semi")), path)
+    return of_patients, known, values
+
+
+def build_split_tensors(tables: Tables, path: str, train_split: str = "train") -> None:
+    """Store fitted state, feature order and the tensors ``hadm_id, split, label, seq`` of all patients with a split."""
+    of_patients, known, values = fit_split_state(tables, f"{path}/state", train_split)
     job = apply_state(known, f"{path}/state", values)
     rows = job.dataset().join(of_patients.select("hadm_id", "split"), "hadm_id")
     write_tensor_dataset(rows.select("hadm_id", "split", "label", "seq"), job.feature_order(), path)

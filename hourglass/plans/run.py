@@ -83,8 +83,8 @@ def run_sample(spark: SparkSession, data_dir: str, out: str) -> None:
 
 
 def run_merge(spark: SparkSession, data_dir: str, out: str, through: str | None = None) -> None:
-    store = incremental.hourly_means_store(spark, out)
-    incremental.merge_daily_batches(spark, Tables(spark, data_dir), store, through_day=through)
+    """Merge the newly recorded days into the hourly sums below ``out``; ``read_hourly_means`` reads them."""
+    incremental.merge_daily_batches(Tables(spark, data_dir), out, through_day=through)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -1,6 +1,6 @@
 """Writers for the stored outputs: plain tables, tensor datasets with their feature order, vocabularies.
 
-Every writer replaces its target (``mode('overwrite')``), so a rerun after a stop leaves exactly
+Every table writer replaces its target (``mode('overwrite')``), so a rerun after a stop leaves exactly
 one copy of the output and never appends twice.
 """
 
@@ -49,3 +49,34 @@ def write_csv(df: DataFrame, path: str, null_value: str = "") -> None:
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", null_value).option("emptyValue", '""')
      .csv(path))
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one small file to any file system that Spark reads; readers see all of it or nothing."""
+    target, files = _file_system(spark, path)
+    unfinished, _ = _file_system(spark, f"{path}.unfinished")
+    stream = files.create(unfinished, True)
+    stream.write(data)
+    stream.close()
+    if not files.rename(unfinished, target):
+        raise OSError(f"could not write {path}")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    target, files = _file_system(spark, path)
+    stream = files.open(target)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+    finally:
+        stream.close()
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder; none if it doesn't exist."""
+    target, files = _file_system(spark, path)
+    return sorted(status.getPath().getName() for status in files.listStatus(target)) if files.exists(target) else []
