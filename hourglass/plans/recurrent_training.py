@@ -53,7 +53,7 @@ def total_gradient(train: DataFrame, weights: np.ndarray, n_features: int) -> np
             yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["total"])
 
     sums = train.select("label", "seq").mapInArrow(run, "total array<double>")
-    row = sums.groupBy(F.lit(0)).agg(Summarizer.metrics("sum").summary(array_to_vector("total")).alias("all")).first()
+    row = sums.groupBy(F.lit("")).agg(Summarizer.metrics("sum").summary(array_to_vector("total")).alias("all")).first()
     return row["all"]["sum"].toArray() if row else np.zeros(2 + len(weights))
 
 
