@@ -98,12 +98,11 @@ def pad_visits(sequences: DataFrame, width: int) -> DataFrame:
                             padded.alias("matrix"))
 
 
-def sparse_cells(padded: DataFrame) -> DataFrame:
-    """Non-zero cells ``(subject_id, step, col, value)`` of each padded matrix."""
-    steps = padded.select("subject_id", F.posexplode("matrix").alias("step", "row"))
-    cells = steps.select("subject_id", "step", F.posexplode("row").alias("col", "value"))
-    return cells.where(F.col("value") != 0).select(
-        "subject_id", F.col("step").cast("int"), F.col("col").cast("int"), F.col("value").cast("int"))
+def sparse_cells(sequences: DataFrame) -> DataFrame:
+    """Non-zero cells ``(subject_id, step, col, value)`` of each padded matrix, taken straight from the visits."""
+    steps = sequences.select("subject_id", F.posexplode("visits").alias("step", "codes"))
+    cells = steps.select("subject_id", F.col("step").cast("int"), F.posexplode("codes").alias("col", "value"))
+    return cells.where(F.col("value") != 0).select("subject_id", "step", F.col("col").cast("int"), F.col("value").cast("int"))
 
 
 def densify_cells(cells: DataFrame, shapes: DataFrame, width: int) -> DataFrame:
@@ -117,12 +116,15 @@ def densify_cells(cells: DataFrame, shapes: DataFrame, width: int) -> DataFrame:
     return joined.select("subject_id", F.when(F.col("n_visits") > 0, matrix).otherwise(F.array()).alias("matrix"))
 
 
-def collate_batches(padded: DataFrame, width: int, batch_size: int = 100) -> DataFrame:
-    """Batches of ``batch_size`` in subject order, each sequence padded with zero rows to the batch's longest."""
-    batched = ordered_batches(padded, "subject_id", batch_size)
-    longest = batched.groupBy("batch").agg(F.max("n_visits").alias("_L"))
-    zero_row = F.array_repeat(F.lit(0), width)
-    joined = batched.join(longest, "batch", "inner")
-    padded_rows = F.concat(F.col("matrix"), F.array_repeat(zero_row, F.col("_L") - F.col("n_visits")))
-    return joined.select("batch", "pos", "subject_id", F.col("n_visits").alias("length"), "label",
-                         padded_rows.alias("padded"))
+def collate_batches(sequences: DataFrame, width: int, batch_size: int = 100) -> DataFrame:
+    """Batches of ``batch_size`` in subject order, each sequence padded with zero rows to the batch's longest.
+
+    Only ids and lengths are ranked; the visits, rows of ``width``, join their batch afterwards.
+    """
+    lengths = sequences.select("subject_id", F.size("visits").cast("int").alias("length"))
+    batched = ordered_batches(lengths, "subject_id", batch_size)
+    longest = batched.groupBy("batch").agg(F.max("length").alias("_longest"))
+    places = batched.join(longest, "batch")
+    rows = pad_visits(sequences, width).select("subject_id", "label", "matrix").join(places, "subject_id")
+    zero_rows = F.array_repeat(F.array_repeat(F.lit(0), width), F.col("_longest") - F.col("length"))
+    return rows.select("batch", "pos", "subject_id", "length", "label", F.concat("matrix", zero_rows).alias("padded"))

@@ -77,30 +77,26 @@ def write_quarantine(statuses: DataFrame, clean_path: str, quarantine_path: str)
 def admission_observation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort admission: observations, concepts, valid values and the span of valid hours."""
     job = HourlyJob(Tables(spark, data_dir))
-    obs = job.extract.groupBy("hadm_id").agg(F.count(F.lit(1)).alias("n_obs"),
-                                             F.count_distinct("concept").alias("n_concepts"))
-    valid = job.plausible.groupBy("hadm_id").agg(F.count(F.lit(1)).alias("n_valid"),
-                                                 F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"))
-    out = obs.join(valid, "hadm_id", "left")
-    return out.select("hadm_id", "n_obs", "n_concepts", F.coalesce("n_valid", F.lit(0)).cast("long").alias("n_valid"),
-                      F.col("first_hour").cast("int"), F.col("last_hour").cast("int"))
+    rows = job.extract.withColumn("value", parse_decimal("valuenum"))
+    valid = F.col("value").isNotNull() & cleaning.plausible_condition(job.t.value_limits, cleaning.INTENDED)
+    valid_hour = F.when(valid, F.col("hour").cast("int"))
+    return rows.groupBy("hadm_id").agg(
+        F.count(F.lit(1)).alias("n_obs"), F.count_distinct("concept").alias("n_concepts"), F.count(valid_hour).alias("n_valid"),
+        F.min(valid_hour).alias("first_hour"), F.max(valid_hour).alias("last_hour"))
 
 
 def hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of dataset admissions with an observed value per feature concept and grid hour."""
     job = HourlyJob(Tables(spark, data_dir))
-    n_adm = job.admission_ids.count()
-    names = [name for name, _ in job.features]
-    means = job.means.join(job.item_means.select("concept"), "concept", "left_semi")
-    observed = means.groupBy("concept", "hour").agg(F.count(F.lit(1)).alias("n_observed"))
-    series = means.groupBy("concept").agg(F.count_distinct("hadm_id").alias("n_series"))
-    cells = (job.item_means.where(F.col("concept").isin(names)).select("concept")
-             .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(job.hours - 1)))))
-    out = cells.join(observed, ["concept", "hour"], "left").join(series, "concept", "left")
+    cells = materialize(job.plausible.select("hadm_id", "concept", "hour").distinct())
+    n_adm = cells.select("hadm_id").distinct().count()
+    on_grid = cells.where(F.col("hour").between(0, job.hours - 1))
+    observed = on_grid.groupBy("concept", "hour").agg(F.count(F.lit(1)).alias("n_observed"))
+    series = on_grid.select("concept", "hadm_id").distinct().groupBy("concept").agg(F.count(F.lit(1)).alias("n_series"))
+    grid = series.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(job.hours - 1))))
     n_obs = F.coalesce("n_observed", F.lit(0)).cast("long")
-    return out.select("concept", F.col("hour").cast("int"), n_obs.alias("n_observed"),
-                      (n_obs / F.lit(n_adm) if n_adm else F.lit(None).cast("double")).alias("share"),
-                      F.coalesce("n_series", F.lit(0)).cast("long").alias("n_series"))
+    return grid.join(observed, ["concept", "hour"], "left").select(
+        "concept", F.col("hour").cast("int"), n_obs.alias("n_observed"), (n_obs / F.lit(n_adm)).alias("share"), "n_series")
 
 
 DEVELOPMENT_SAMPLE_ROWS = 500_000

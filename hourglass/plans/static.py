@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from hourglass.operators import demographics as demo
 from hourglass.operators import history
+from hourglass.operators.common import collect_bounded
 from hourglass.operators.ranking import exact_split as _exact_split
-from hourglass.operators.ranking import shuffled_batches
+from hourglass.operators.ranking import materialize, shuffled_batches
 from hourglass.plans.hourly import HourlyJob
-from hourglass.session import checkpoint_root
 from hourglass.sources.tables import Tables
 
 N_DEMOGRAPHIC = len(demo.CATEGORY_COLUMNS)
@@ -111,21 +111,33 @@ def temporal_static_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_feature_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which column of every step of the temporal-static tensor holds which feature."""
-    return TemporalStaticJob(Tables(spark, data_dir)).feature_order()
+    """Which column of every step of the temporal-static tensor holds which feature.
+
+    The temporal features are the concepts with a plausible value on the hourly grid, so nothing is fitted.
+    """
+    tables = Tables(spark, data_dir)
+    job = HourlyJob(tables)
+    found = job.plausible.where(F.col("hour").between(0, job.hours - 1)).select("concept").distinct()
+    names = sorted(r.concept for r in collect_bounded(found, what="feature list"))
+    return TemporalStaticJob(tables, HourlyJob(tables, features=[(name, 0.0) for name in names])).feature_order()
+
+
+def dataset_ids(tables: Tables) -> DataFrame:
+    """The admissions of the temporal-static dataset: with a plausible value, a label and a known patient."""
+    labelled = tables.admissions.where(F.col("hospital_expire_flag").isNotNull()) \
+        .join(tables.patients.select("subject_id"), "subject_id", "left_semi").select("hadm_id")
+    return HourlyJob(tables).plausible.select("hadm_id").distinct().join(labelled, "hadm_id", "left_semi")
 
 
 def exact_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Deterministic 60/20/20 split of the temporal-static dataset's admissions, exact sizes."""
-    checkpoint_root(spark)
-    ids = temporal_static_dataset(spark, data_dir).select("hadm_id").checkpoint(eager=True)
-    return _exact_split(ids, "hadm_id", (0.6, 0.2, 0.2), ("train", "validation", "test"), seed)
+    return _exact_split(materialize(dataset_ids(Tables(spark, data_dir))), "hadm_id", (0.6, 0.2, 0.2), ("train", "validation", "test"), seed)
 
 
 def training_batches(spark: SparkSession, data_dir: str, seed: int = 0, batch_size: int = 100) -> DataFrame:
     """The train part shuffled by seed and cut into batches of 100."""
     train = exact_split(spark, data_dir, seed).where(F.col("part") == "train").select("hadm_id")
-    return shuffled_batches(train.checkpoint(eager=True), "hadm_id", batch_size, seed + 1)
+    return shuffled_batches(materialize(train), "hadm_id", batch_size, seed + 1)
 
 
 def dataset_checks(dataset: DataFrame, n_features: int, admissions: DataFrame, hours: int = 48) -> DataFrame:

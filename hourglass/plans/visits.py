@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions import truncate_icd9
 from hourglass.operators import visits as ops
+from hourglass.operators.ranking import materialize
 from hourglass.sources.sinks import write_table, write_vocabulary
 from hourglass.sources.tables import Tables
 
@@ -37,13 +38,18 @@ class VisitJob:
     def sequences(self) -> DataFrame:
         return ops.visit_sequences(self.encoded, self.t.mortality)
 
+    @cached_property
+    def stored_sequences(self) -> DataFrame:
+        """The sequences written once, for work that needs their width first."""
+        return materialize(self.sequences)
+
     @cached_property
     def width(self) -> int:
-        return ops.max_visit_width(self.sequences)
+        return ops.max_visit_width(self.stored_sequences)
 
     @cached_property
     def padded(self) -> DataFrame:
-        return ops.pad_visits(self.sequences, self.width)
+        return ops.pad_visits(self.stored_sequences, self.width)
 
 
 def store_visit_sequences(tables: Tables, path: str) -> DataFrame:
@@ -107,11 +113,11 @@ def padded_visit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_visit_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero cells of each padded visit matrix."""
-    return ops.sparse_cells(_job(spark, data_dir).padded)
+    return ops.sparse_cells(_job(spark, data_dir).sequences)
 
 
 def collated_visit_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train sequences in batches of 100, padded to each batch's longest sequence."""
     job = _job(spark, data_dir)
-    train = job.padded.where(F.col("split") == "train")
+    train = job.stored_sequences.where(F.col("split") == "train")
     return ops.collate_batches(train, job.width, job.batch_size)

@@ -139,9 +139,9 @@ def test_vocabulary_and_visit_sequences(spark):
     assert [list(v) for v in seqs.where("subject_id = 2").first().visits] == [[2, 6], [1], [1]]
     padded = visits.pad_visits(seqs.where("subject_id = 2"), 3)
     assert [list(v) for v in padded.first().matrix] == [[2, 6, 0], [1, 0, 0], [1, 0, 0]]
-    cells = sorted((r.step, r.col, r.value) for r in visits.sparse_cells(padded).collect())
+    cells = sorted((r.step, r.col, r.value) for r in visits.sparse_cells(seqs.where("subject_id = 2")).collect())
     assert cells == [(0, 0, 2), (0, 1, 6), (1, 0, 1), (2, 0, 1)]
-    back = visits.densify_cells(visits.sparse_cells(padded), padded, 3).first()
+    back = visits.densify_cells(visits.sparse_cells(seqs.where("subject_id = 2")), padded, 3).first()
     assert [list(v) for v in back.matrix] == [list(v) for v in padded.first().matrix]
 
 

@@ -47,10 +47,11 @@ def test_temporal_static_tensor_has_no_funnel(spark, sf001):
     assert "EvalPython" not in tensor and _funnels(tensor) == 0
 
 
-@pytest.mark.parametrize("job", [visits.visit_sequences, visits.padded_visit_matrix], ids=["sequences", "padded"])
-def test_visit_job_funnels_only_the_vocabulary_numbering(spark, sf001, job):
-    """The only single-partition step is numbering the distinct train codes."""
-    plan = _plan(job(spark, sf001))
+def test_visit_job_funnels_only_the_vocabulary_numbering(spark, sf001):
+    """The only single-partition step is numbering the distinct train codes; matrices read the stored sequences."""
+    plan = _plan(visits.visit_sequences(spark, sf001))
     vocabulary = _plan(visits.visit_vocabulary(spark, sf001))
-    assert "EvalPython" not in plan
+    padded = _plan(visits.padded_visit_matrix(spark, sf001))
+    assert "EvalPython" not in plan + padded
     assert _funnels(plan) == _funnels(vocabulary) == 1
+    assert _funnels(padded) == 0
