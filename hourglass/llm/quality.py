@@ -85,7 +85,8 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   training_rows: int = TRAINING_ROWS) -> DataFrame:
     """One row per document: ``doc_id``, ``score`` from 0 to 1, and ``kept`` from ``min_score`` on.
 
-    Null and empty texts score 0. A corpus of empty texts only needs no scorer.
+    Null texts and those of white space only score 0. A corpus of such texts needs no scorer. Repeated
+    rows score alike, and the scorer learns from one of them.
     """
     scratch = Scratch(docs.sparkSession, "quality")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
@@ -110,10 +111,10 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     labels = F.broadcast(docs.sparkSession.createDataFrame(
         [(*map(int, row[:-1]), float(p)) for row, p in zip(table, chance)],
         ", ".join(f"{n} int" for n in names) + ", weak_label double"))
-    labelled = voted.join(labels, names).select("doc_id", "mark", "weak_label")
+    labelled = voted.join(labels, names).select("doc_id", "mark", "weak_label").distinct()
     sample = labelled.orderBy(F.xxhash64("doc_id", "mark"), "doc_id").limit(training_rows)
     picked = texts.join(F.broadcast(sample), texts.doc_id.eqNullSafe(sample.doc_id) & (F.xxhash64("text") == F.col("mark"))) \
-        .select("text", "weak_label")
+        .select(texts.doc_id, "mark", "text", "weak_label").dropDuplicates(["doc_id", "mark"]).select("text", "weak_label")
     train = scratch.save(picked.withColumn("words", shapes(F.col("text"))).drop("text"), "training")
     train = train.select("words", F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), F.col("weak_label").alias("weight")),
@@ -122,5 +123,5 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
               LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50)]
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(texts.withColumn("words", shapes(F.col("text"))))
-    score = F.when(F.trim("text") == "", 0.0).otherwise(vector_to_array("probability")[1])
+    score = F.when(~F.col("text").rlike(r"(?U)\S"), 0.0).otherwise(vector_to_array("probability")[1])
     return scored.select("doc_id", score.alias("score"), (score >= min_score).alias("kept"))

@@ -186,8 +186,11 @@ def test_letters_are_counted_in_all_texts(spark):
 def test_quality_is_learned_from_votes(spark):
     good = [(i, sentences(i, 60).capitalize() + ".", "s", 0) for i in range(80)]
     bad = [(100 + i, " ".join(w + "$$$" for w in sentences(i, 60).split()), "s", 0) for i in range(20)]
-    bad += [(200 + i, " ".join(w.upper() + "!!" for w in sentences(i, 60).split()), "s", 0) for i in range(20)] + [(300, None, "s", 0), (301, "", "s", 0)]
-    got = {r.doc_id: r.kept for r in quality.score_quality(spark.createDataFrame(good + bad, DOCS)).collect()}
+    bad += [(200 + i, " ".join(w.upper() + "!!" for w in sentences(i, 60).split()), "s", 0) for i in range(20)] + [(300, None, "s", 0), (301, "", "s", 0), (302, "\n \u2003\n", "s", 0)]
+    rows = quality.score_quality(spark.createDataFrame(good + bad + good[:1] * 50, DOCS)).collect()
+    got = {r.doc_id: r.kept for r in rows}
+    assert len(rows) == len(good + bad) + 50 and {r.score for r in rows if r.doc_id >= 300} == {0.0}
+    assert quality.score_quality(spark.createDataFrame([], DOCS)).count() == 0
     assert [i for i, *_ in good if not got[i]] == [] == [i for i, *_ in bad if got[i]]
 
 
