@@ -10,12 +10,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.llm.scratch import Scratch
+
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
          ("block", "com/de/"))
 # Labelled URLs that the trees are fitted on, at most; drawn by a hash of the URL.
 TRAINING_ROWS = 20_000
 TREES = 15
 DEPTH = 4
+# Suffix statistics of a URL come from the other folds, so that none contains the URL's own label.
+FOLDS = 5
 FEATURES = ("url_length", "host_length", "path_length", "depth", "host_labels", "digit_ratio", "hyphens", "entropy",
             "parameters", "suffix_pages", "suffix_blocked")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -70,7 +74,8 @@ def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     A rule is a host and the start of a path; it fits the host and its subdomains, and the longest
     one decides. URLs that a rule decides are the labelled examples of the trees, which decide the
     rest. Null URLs and those without ``://`` have an empty host and path and go to the trees too.
-    Without labelled URLs of both kinds the rest gets the one kind there is, or ``allow``.
+    Without labelled URLs of both kinds the rest gets the one kind there is, or ``allow``. Repeated
+    rows give repeated results.
     """
     host, path = host_and_path(F.col("url"))
     rule, verdict = matching_rule(rules)
@@ -78,10 +83,15 @@ def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         .withColumns({"host": host, "path": path}).withColumns({"rule": rule, "given": verdict})
     rows = lexical(rows)
     blocked = F.when(F.col("given") == "block", 1.0).when(F.col("given") == "allow", 0.0)
-    suffixes = rows.groupBy("suffix").agg(
-        F.log1p(F.count(F.lit(1))).alias("suffix_pages"),
-        ((F.coalesce(F.sum(blocked), F.lit(0.0)) + 1) / (F.count(blocked) + 2)).alias("suffix_blocked"))
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.join(suffixes, "suffix"))
+    rows = rows.withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(FOLDS)).cast("int"))
+    elsewhere = F.array(*[F.struct(F.coalesce(F.sum(F.when(F.col("fold") != k, blocked)), F.lit(0.0)).alias("blocked"),
+                                   F.count(F.when(F.col("fold") != k, blocked)).alias("labelled")) for k in range(FOLDS)])
+    suffixes = rows.groupBy("suffix").agg(F.log1p(F.count(F.lit(1))).alias("suffix_pages"), elsewhere.alias("elsewhere"))
+    # Stored first, so that Spark knows its size and can send it to the URLs instead of gathering those by suffix.
+    suffixes = Scratch(pages.sparkSession, "urls").save(suffixes, "suffixes")
+    others = F.get("elsewhere", F.col("fold"))
+    rows = rows.join(suffixes, "suffix").withColumn("suffix_blocked", (others["blocked"] + 1) / (others["labelled"] + 2))
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     labelled = rows.where("given is not null").orderBy(F.xxhash64("url"), "url", "page_id").limit(training_rows) \
         .select("features", blocked.alias("label")).persist()
     kinds = [r[0] for r in labelled.select("label").distinct().collect()]
