@@ -81,6 +81,47 @@ def test_leaks_are_found_and_clean_texts_are_not(spark):
     assert decontamination.find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def brute_leak(text: str | None, item: str | None) -> float:
+    """Best weighted similarity of five-word shingles over all windows as long as the item."""
+    def runs(text: str | None) -> list[tuple]:
+        words = (text or "").split()
+        return [tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))]
+
+    hashes, wanted = runs(text), runs(item)
+    best = 0.0
+    for at in range(max(len(hashes) - len(wanted), 0) + 1):
+        window, whole = Counter(hashes[at:at + len(wanted)]), Counter(wanted)
+        if window and whole:
+            best = max(best, (window & whole).total() / (window | whole).total())
+    return best
+
+
+def test_leaks_match_brute_force(spark):
+    rng = random.Random(8)
+    items = [(i, " ".join(rng.choice("abcdefgh") * rng.randint(1, 4) for _ in range(rng.choice([5, 9, 30, 60])))) for i in range(25)]
+    items += [(25, "ab " * 30), (26, items[3][1]), (27, ""), (28, None)]
+    docs = []
+    for i in range(200):
+        words = (items[i % 26][1] or "").split()
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            words[rng.randrange(len(words))] = "changed"
+        words = words[rng.choice([0, 0, 1, 3]):]
+        docs.append((i if i % 9 else None, " ".join([sentences(i, rng.choice([0, 3, 90])), *words, sentences(-i, rng.choice([0, 40]))]).strip()))
+    docs += [(200, None), (201, "")]
+    wanted = {(-1 if i is None else i, t, k): brute_leak(t, item) for i, t in docs for k, item in items}
+    wanted = {(i, k, round(s, 9)) for (i, t, k), s in wanted.items() if s >= 0.8 and i >= 0}
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id, round(r.similarity, 9)) for r in found.where("doc_id is not null").collect()}
+    assert got == wanted and len(wanted) > 50
+
+
+def test_long_items_are_found(spark):
+    item = " ".join(f"w{random.Random(i).randrange(5000)}" for i in range(4000))
+    docs = spark.createDataFrame([(1, sentences(1, 300) + " " + item + " end"), (2, sentences(2, 6000))], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(1, 7, 300, 1.0)]
+
+
 def test_scores_leave_a_documents_own_bigrams_out(spark):
     texts = ["a b a b", "a b", "c c c", None, "a b"]
     docs = spark.createDataFrame([(i, t, "s", 0) for i, t in enumerate(texts)], DOCS)
@@ -149,6 +190,23 @@ def test_url_rules_and_parts(spark):
     assert {v[3] for v in got.values()} <= {"allow", "block"}
 
 
+def test_trees_judge_urls_without_rules_by_their_form(spark):
+    # Made-up addresses: blocked ones are long, full of digits and parameters.
+    rng = random.Random(4)
+    def url(host: str, bad: bool) -> str:
+        number = lambda: str(rng.randrange(10**8, 10**9))
+        return f"http://{host}/{number()}/{number()}?a={number()}&b={number()}" if bad else f"http://{host}/{sentences(rng.random(), 1)}"
+
+    pages = [(i, url(["shop.bad.net", "www.good.net"][i % 2], i % 2 == 0)) for i in range(200)]
+    pages += [(1000 + i, url(f"{sentences(i, 1)}.info", i % 2 == 0)) for i in range(100)]
+    frame = spark.createDataFrame(pages + pages[:1] * 300, "page_id long, url string")
+    got = [r for r in urls.filter_urls(frame, rules=(("block", "bad.net/"), ("allow", "good.net/"))).collect()]
+    unseen = {r.page_id: r.verdict for r in got if r.rule is None}
+    assert len(got) == len(pages) + 300 and len(unseen) == 100
+    assert sum(v == ("block" if i % 2 == 0 else "allow") for i, v in unseen.items()) >= 95
+    assert urls.filter_urls(frame.limit(0)).count() == 0
+
+
 def test_url_entropy_covers_the_whole_url(spark):
     url = "a" * 2000 + "b" * 2000
     row = urls.lexical(spark.createDataFrame([(url, "", "")], "url string, host string, path string")).first()
