@@ -97,7 +97,8 @@ def source_targets(sources: DataFrame, scratch: Scratch, weights: Sequence[float
     for part in sorted(counts):
         before[part], running = running, running + counts[part]
     if not before:
-        return ordered.select("source", "source_size", "n_docs", F.lit(0.0).alias("target"))
+        return ordered.select("source", "source_size", "n_docs", F.lit(0).cast("long").alias("source_rank"),
+                              F.lit(0.0).alias("weight"), F.lit(0.0).alias("target"))
     offsets = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])
     rank = offsets[F.col("_part")] + F.col("_row")
     weight = F.array(*[F.lit(float(w)) for w in weights])[F.pmod(rank, F.lit(len(weights))).cast("int")]
@@ -122,7 +123,7 @@ def mix_sources(docs: DataFrame, source_col: str = "source", text_col: str = "te
 
     ``copies`` is how often the document enters the mix. Null texts have size 0; a null source is a
     source of its own; repeated rows are sampled independently of each other. Sources without words
-    have target 0 and no copies. The result depends on the rows and ``seed`` only.
+    have target 0 and no copies; an empty table gives no rows. The result depends on the rows and ``seed`` only.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
     sized = scratch.save(docs.select(
