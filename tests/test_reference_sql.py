@@ -5,7 +5,8 @@ import pytest
 from compare import compare
 
 from hourglass.plans import (
-    evaluation, evaluation_sql, hourly, hourly_sql, profiles, profiles_sql, static, static_sql, visits, visits_sql,
+    evaluation, evaluation_sql, hourly, hourly_sql, profiles, profiles_sql, static, static_sql, subgroups, subgroups_sql, visits,
+    visits_sql,
 )
 
 CASES = [
@@ -66,6 +67,7 @@ CASES = [
     (profiles.late_observation_report, profiles_sql.LATE_OBSERVATION_REPORT_SQL),
     (profiles.chartevents_quality_report, profiles_sql.CHARTEVENTS_QUALITY_REPORT_SQL),
     (profiles.development_sample, profiles_sql.DEVELOPMENT_SAMPLE_SQL),
+    (subgroups.subgroup_model_report, subgroups_sql.SUBGROUP_MODEL_REPORT_SQL),
 ]
 
 
@@ -78,7 +80,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "observation_extract", "plausible_values", "hourly_series_arrays", "hourly_temporal_dataset",
     "temporal_static_dataset", "prior_history_codes", "static_demographic_features", "visit_sequences",
-    "model_report", "chartevents_quality_report", "concept_value_profile", "deduplicated_chartevents",
+    "model_report", "subgroup_model_report", "chartevents_quality_report", "concept_value_profile", "deduplicated_chartevents",
 }]
 
 
