@@ -112,13 +112,13 @@ def convert_units(value: Column, unit: Column) -> Column:
 
 
 def plausible_values(observations: DataFrame, value_limits: DataFrame, preset: str = INTENDED,
-                     convert: bool | None = None) -> DataFrame:
+                     convert: bool | None = None, carried: tuple[str, ...] = ()) -> DataFrame:
     """Parsed, plausible values of extracted observations.
 
     ``observations`` needs ``row_id, hadm_id, itemid, concept, unit, hour, valuenum``. Text that
     is not a finite number drops, then the rules of ``preset`` apply to the raw value, then (by
     default only for the ``intended`` preset) Fahrenheit ids are converted to Celsius.
-    Output: ``row_id, hadm_id, itemid, concept, hour, value``.
+    Output: ``row_id, hadm_id, itemid, concept, hour, value`` and the ``carried`` columns.
     """
     if convert is None:
         convert = preset == INTENDED
@@ -128,7 +128,7 @@ def plausible_values(observations: DataFrame, value_limits: DataFrame, preset: s
     kept = parsed.where(plausible_condition(value_limits, preset))
     if convert:
         kept = kept.withColumn("value", convert_units(F.col("value"), F.col("unit")))
-    return kept.select("row_id", "hadm_id", "itemid", "concept", "hour", "value")
+    return kept.select("row_id", "hadm_id", "itemid", "concept", "hour", "value", *carried)
 
 
 def quarantine_status(observations: DataFrame, value_limits: DataFrame, preset: str = INTENDED) -> DataFrame:

@@ -67,7 +67,8 @@ def hour_offsets(chartevents: DataFrame, admissions: DataFrame, window=(0, 48),
 
 def observation_extract(chartevents: DataFrame, admissions: DataFrame, icustays: DataFrame,
                         item_concepts: DataFrame, min_stay_days: float = 1.0, window=(0, 48),
-                        keep_multiplicity: bool = False, hour_binning: str = "round") -> DataFrame:
+                        keep_multiplicity: bool = False, hour_binning: str = "round",
+                        carried: tuple[str, ...] = ()) -> DataFrame:
     """Cohort observations of listed items inside the hour window, one row per ``row_id``.
 
     Steps: keep listed item ids (broadcast dictionary join), drop null admissions, attach the
@@ -82,10 +83,11 @@ def observation_extract(chartevents: DataFrame, admissions: DataFrame, icustays:
     row per ``row_id``; it aggregates partially before its shuffle, so many copies of one row never
     concentrate in one task. ``value`` is the parsed number (null when the text is not one).
 
-    Output: ``row_id, hadm_id, subject_id, itemid, concept, unit, charttime, hour, valuenum, value``.
+    Output: ``row_id, hadm_id, subject_id, itemid, concept, unit, charttime, hour, valuenum``, the
+    ``carried`` columns of ``chartevents``, and ``value``.
     """
     events = (chartevents
-              .select("row_id", "hadm_id", "subject_id", "itemid", "charttime", "valuenum")
+              .select("row_id", "hadm_id", "subject_id", "itemid", "charttime", "valuenum", *carried)
               .where(F.col("hadm_id").isNotNull()))
     events = map_item_concepts(events, item_concepts, columns=("concept", "unit"))
     cohort = icu_cohort(icustays, min_stay_days)
@@ -99,7 +101,7 @@ def observation_extract(chartevents: DataFrame, admissions: DataFrame, icustays:
     hour = hours_floor("admittime", "charttime") if hour_binning == "floor" else hours_since("admittime", "charttime")
     kept = joined.withColumn("hour", hour).where(F.col("hour").between(window[0], window[1]))
     kept = kept.select("row_id", "hadm_id", "subject_id", "itemid", "concept", "unit",
-                       "charttime", "hour", "valuenum")
+                       "charttime", "hour", "valuenum", *carried)
     if not keep_multiplicity:
         kept = kept.distinct()
     return kept.withColumn("value", parse_decimal("valuenum"))

@@ -36,13 +36,16 @@ class HourlyJob:
 
     ``values`` replaces the plausible chart values by others with ``hadm_id, concept, hour, value``.
     ``scaler`` and ``features`` (names with grid means) are used as given instead of fitted.
+    ``admission_ids`` names the admissions to build when some of them may lack values.
     """
 
     def __init__(self, tables: Tables, preset: str = cleaning.INTENDED, scaling_method: str = "quantile",
                  exact: bool = True, hours: int = grid.GRID_HOURS, min_stay_days: float = 1.0,
                  materialize: bool = True, hour_binning: str = "round",
                  values: DataFrame | None = None, scaler: DataFrame | None = None,
-                 features: list[tuple[str, float]] | None = None):
+                 features: list[tuple[str, float]] | None = None, admission_ids: DataFrame | None = None):
+        if admission_ids is not None:
+            self.admission_ids = admission_ids
         if values is not None:
             self.plausible = values
         if scaler is not None:
