@@ -156,6 +156,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents are linked when the SimHash fingerprints of their ``width``-word shingles differ in at
     most ``max_bits`` bits. Null and empty texts have fingerprint 0 and link like any other; repeated
     rows give repeated results; rows without an id get a null group unless their group has an id.
+    Ids are whole numbers.
     """
     scratch = Scratch(docs.sparkSession, "simhash")
     rows = scratch.save(with_fingerprints(docs, id_col, text_col, width), "fingerprints")

@@ -109,7 +109,7 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
     Vectors link when their cosine, in double precision, is at least ``min_cosine``; only vectors of
     equal length are compared. Null, empty and zero vectors and those with null or non-finite parts
     link with nothing. Equal vectors are one class, compared once. ``component_id`` is the smallest
-    id reachable by links, and the vector with that id is kept.
+    id reachable by links, and the vector with that id is kept. Ids are whole numbers.
     """
     scratch = Scratch(rows.sparkSession, "vectors")
     rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
