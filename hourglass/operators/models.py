@@ -26,6 +26,8 @@ from pyspark.sql.types import StructType
 from hourglass.operators.common import collect_bounded
 
 HIDDEN1, HIDDEN2, STATE, HEAD = 75, 10, 4, 8
+# Sequences that the network reads together: its layers hold some tens of MB for this many of 48 steps.
+SEQUENCES_AT_ONCE = 256
 
 WEIGHT_SHAPES = {
     "fc1_w": (HIDDEN1, None), "fc1_b": (HIDDEN1,),
@@ -114,6 +116,13 @@ def gru_gradients(x: np.ndarray, lengths: np.ndarray, labels: np.ndarray, w: dic
     return loss, g
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``SEQUENCES_AT_ONCE`` together, so that a task's memory doesn't follow the size of its batches."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SEQUENCES_AT_ONCE):
+            yield batch.slice(start, SEQUENCES_AT_ONCE)
+
+
 def sequence_batch(seqs: pa.ListArray, n_features: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequences as one zero-padded array ``(B, T, F)`` and their true lengths; a null sequence has length 0."""
     lengths = seqs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)

@@ -45,12 +45,12 @@ def shaped(values: np.ndarray, n_features: int) -> dict[str, np.ndarray]:
 def total_gradient(train: DataFrame, weights: np.ndarray, n_features: int) -> np.ndarray:
     """Number of rows of ``train`` (``label, seq``), their summed loss, and its gradient by the flat weights."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w = shaped(weights, n_features)
-        for batch in batches:
+        w, total = shaped(weights, n_features), np.zeros(2 + len(weights))
+        for batch in models.small_batches(batches):
             x, lengths = models.sequence_batch(batch.column(1), n_features)
             loss, gradient = models.gru_gradients(x, lengths, batch.column(0).to_numpy(), w)
-            total = np.concatenate([[batch.num_rows, loss], flat(gradient)])
-            yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["total"])
+            total += np.concatenate([[batch.num_rows, loss], flat(gradient)])
+        yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["total"])
 
     sums = train.select("label", "seq").mapInArrow(run, "total array<double>")
     row = sums.groupBy(F.lit("")).agg(Summarizer.metrics("sum").summary(array_to_vector("total")).alias("all")).first()
@@ -89,7 +89,7 @@ def score_epochs(rows: DataFrame, weights: np.ndarray, n_features: int) -> DataF
     shared = rows.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in models.small_batches(batches):
             x, lengths = models.sequence_batch(batch.column(3), n_features)
             for epoch, values in enumerate(shared.value, 1):
                 logits = models.gru_forward(x, lengths, shaped(values, n_features)).T.copy()

@@ -1,5 +1,7 @@
 """Training the recurrent network: gradients, epochs over partitions, continuing after a stop, the kept weights."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -72,5 +74,33 @@ def test_network_learns_and_its_stored_weights_score_alike(spark, scratch_dir):
     assert np.allclose([r.logit_dead for r in scored], [r.logit_dead for r in again])
 
 
+STEPS = {
+    "gradient": lambda rows, weights: recurrent_training.total_gradient(rows.select("label", "seq"), weights, 3),
+    "epochs": lambda rows, weights: recurrent_training.score_epochs(rows.withColumn("split", F.lit("all")), weights[None], 3),
+}
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_memory_does_not_follow_the_size_of_a_batch(spark, monkeypatch, step):
+    peaks = []
+
+    def measured(rows, run, schema):
+        for n in (600, 3000):
+            batch = rows.limit(n).toArrow().combine_chunks().to_batches()[0]
+            assert batch.num_rows == n
+            tracemalloc.start()
+            for _ in run(iter([batch])):
+                pass
+            peaks.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+        return whole(rows, run, schema)
+
+    rows = spark.range(3000).selectExpr("id hadm_id", "int(id % 2) label", "array_repeat(array(0.5D, id / 3000, 1D), 48) seq")
+    whole = type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", measured)
+    STEPS[step](rows, recurrent_training.flat(models.init_gru_weights(3)))
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_without_rows_nothing_is_selected(spark, scratch_dir):
     assert recurrent_training.train_network(spark.createDataFrame([], SCHEMA), ["a"], scratch_dir, epochs=2).count() == 0
