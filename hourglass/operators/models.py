@@ -140,7 +140,7 @@ def score_gru(dataset: DataFrame, weights: dict[str, np.ndarray], id_col: str =
     rows = dataset.select(id_col, *[c for c in extra_cols if c in dataset.columns], seq_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             logits = gru_forward(*sequence_batch(batch.column(seq_col), n_features), shared.value)
             kept = batch.select(batch.schema.names[:-1])
             yield pa.RecordBatch.from_arrays([*kept.columns, *map(pa.array, logits.T.copy())],

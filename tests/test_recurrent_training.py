@@ -77,6 +77,7 @@ def test_network_learns_and_its_stored_weights_score_alike(spark, scratch_dir):
 STEPS = {
     "gradient": lambda rows, weights: recurrent_training.total_gradient(rows.select("label", "seq"), weights, 3),
     "epochs": lambda rows, weights: recurrent_training.score_epochs(rows.withColumn("split", F.lit("all")), weights[None], 3),
+    "scores": lambda rows, weights: models.score_gru(rows, recurrent_training.shaped(weights, 3)),
 }
 
 
