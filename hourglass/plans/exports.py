@@ -12,13 +12,20 @@ EXPORTED = ("chartevents", "admissions", "icustays", "patients", "diagnoses_icd"
 
 
 def column_report(table: DataFrame, name: str, malformed: dict[str, int]) -> DataFrame:
-    """One row per column of a loaded table: rows, filled fields, distinct values, and fields that could not be read."""
-    totals = table.agg(F.count(F.lit(1)).alias("n_rows"), *[f(c).alias(f"{prefix}{c}") for c in table.columns
-                                                          for prefix, f in (("filled_", F.count), ("distinct_", F.count_distinct))])
-    rows = [F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col("n_rows"),
-                     F.col(f"filled_{c}").alias("n_filled"), F.col(f"distinct_{c}").alias("n_distinct"),
-                     F.lit(malformed[c]).cast("long").alias("n_malformed")) for c in table.columns]
-    return totals.select(F.inline(F.array(*rows)))
+    """One row per column of a loaded table: rows, filled fields, distinct values, and fields that could not be read.
+
+    Values are counted column by column: a task then holds the distinct values of one column, not of all at once.
+    """
+    # A first row per column keeps the columns of a table without rows.
+    start = [F.struct(F.lit(c).alias("column_name"), F.lit(0).cast("long").alias("n"), F.lit(False).alias("filled"),
+                      F.lit(malformed[c]).cast("long").alias("malformed")) for c in table.columns]
+    values = table.sparkSession.range(1).select(F.inline(F.array(*start)))
+    for c in table.columns:
+        values = values.union(table.groupBy(c).agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(c), "n", F.col(c).isNotNull(), F.lit(0).cast("long")))
+    return values.groupBy(F.lit(name).alias("table_name"), "column_name").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("filled"), F.col("n")).otherwise(0)).alias("n_filled"),
+        F.count_if("filled").alias("n_distinct"), F.sum("malformed").alias("n_malformed"))
 
 
 def load_exports(spark: SparkSession, exports: str, out: str, names: tuple[str, ...] = EXPORTED, **reading) -> DataFrame:

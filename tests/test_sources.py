@@ -2,7 +2,7 @@
 
 from compare import rows_of
 
-from hourglass.plans.exports import load_exports
+from hourglass.plans.exports import column_report, load_exports
 from hourglass.sources import read_csv_table, read_table, scan_splits, write_csv, write_table
 
 
@@ -47,3 +47,15 @@ def test_load_replaces_tables_and_counts_malformed_fields(spark, scratch_dir):
     assert {r.column_name: tuple(r)[2:] for r in report} == {
         "row_id": (4, 4, 4, 0), "subject_id": (4, 4, 1, 0), "hadm_id": (4, 4, 1, 0), "seq_num": (4, 2, 2, 1),
         "icd9_code": (4, 3, 3, 0)}
+
+
+def test_column_report_counts_one_column_at_a_time(spark, capsys):
+    schema = "id long, size double, code string"
+    rows = spark.createDataFrame([(1, 0.0, "a"), (1, -0.0, None), (2, float("nan"), "a"), (2, float("nan"), "")], schema)
+    report = column_report(rows, "made_up", {"id": 0, "size": 3, "code": 0})
+    assert {tuple(r) for r in report.collect()} == {
+        ("made_up", "id", 4, 4, 2, 0), ("made_up", "size", 4, 4, 2, 3), ("made_up", "code", 4, 3, 2, 0)}
+    report.explain()
+    assert "Expand" not in capsys.readouterr().out  # it would repeat each row for every column in one aggregation
+    empty = column_report(rows.limit(0), "made_up", {"id": 0, "size": 0, "code": 0}).collect()
+    assert {tuple(r)[1:] for r in empty} == {(c, 0, 0, 0, 0) for c in rows.columns}
