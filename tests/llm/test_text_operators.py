@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hourglass.llm import decontamination, mixing, ngram_lm, quality, queries, repeats, token_counts, toxicity, urls
@@ -252,6 +253,14 @@ def test_quality_is_learned_from_votes(spark):
     assert [i for i, *_ in good if not got[i]] == [] == [i for i, *_ in bad if got[i]]
 
 
+def test_quality_is_scored_after_the_session_observed_a_table(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    docs = spark.createDataFrame([(i, sentences(i, 40) + " @#" * (i % 2 * 30), "s", 0) for i in range(20)], DOCS)
+    assert quality.score_quality(docs).where("score between 0 and 1").count() == 20
+
+
 def test_held_out_toxicity_and_quality(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     toxic = queries.toxicity_scores(spark, sf001).where("held_out").join(labels, "doc_id")
